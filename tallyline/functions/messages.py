@@ -49,9 +49,20 @@ def encode_json(cols=("state", "deaths", "confirmed", "date")) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _decoded_columns(value: Column) -> dict[str, Column]:
-    fields = F.from_json(value, _TEXT_MAP, JSON_READ_OPTIONS)
-    typed = F.from_json(value, _TYPED_MEASURES, JSON_READ_OPTIONS)
+def _parsed(messages: DataFrame, value: str, keep) -> DataFrame:
+    """``keep`` columns plus ``_fields`` (text map) and ``_typed`` (integer measures).
+
+    The two parses sit in a one-row generator so that each body is parsed
+    once: Catalyst can neither push a filter on the decoded fields below a
+    generator nor inline the parse into every expression that uses it.
+    """
+    fields = F.from_json(F.col(value), _TEXT_MAP, JSON_READ_OPTIONS).alias("_fields")
+    typed = F.from_json(F.col(value), _TYPED_MEASURES, JSON_READ_OPTIONS).alias("_typed")
+    return messages.select(*keep, F.inline(F.array(F.struct(fields, typed))))
+
+
+def _decoded_columns() -> dict[str, Column]:
+    fields, typed = F.col("_fields"), F.col("_typed")
     bad_measure = F.lit(False)
     for m in MEASURES:
         bad_measure = bad_measure | (fields[m].isNotNull() & typed[m].isNull())
@@ -74,8 +85,8 @@ def decode_messages(messages: DataFrame, value: str = "value", keep=("seq",)) ->
 
     For malformed bodies every decoded column is null.
     """
-    cols = _decoded_columns(F.col(value))
-    return messages.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    parsed = _parsed(messages, value, keep)
+    return parsed.select(*keep, *[c.alias(n) for n, c in _decoded_columns().items()])
 
 
 def _outcome(decoded_state: Column, decoded_date: Column, malformed: Column) -> Column:

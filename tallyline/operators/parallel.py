@@ -1,0 +1,24 @@
+"""Spreading CPU-heavy row work over the available cores.
+
+A scan yields one task per file split, so a few large files (or one file with
+a single row group) give fewer tasks than there are cores.  For per-row work
+that costs far more than moving the row (JSON parsing, say), a round-robin
+repartition to the session's default parallelism is cheaper than running on
+a handful of cores.  Inputs that already have that many partitions, as any
+large table does, are returned unchanged, so this never adds a shuffle to a
+big scan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer than ``min_partitions`` partitions."""
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.messages import classify_messages, decode_messages
+from tallyline.operators.parallel import spread_for_cpu
 from tallyline.plans import sql_parts as sql
 from tallyline.sources.tables import TOPIC_MESSAGES, read_table
 from tallyline.streaming.consumer import rejects_of, valid_of
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TOPIC_MESSAGES)
+    return spread_for_cpu(read_table(spark, tables_dir, TOPIC_MESSAGES))
 
 
 def decode_json(spark: SparkSession, tables_dir: str) -> DataFrame:

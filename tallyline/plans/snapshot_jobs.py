@@ -25,32 +25,35 @@ log = logging.getLogger(__name__)
 
 def typed_lines(extract: DataFrame) -> DataFrame:
     """Extract lines with ``seq`` (the line number), parsed date and 32-bit counts."""
+    return _dated_lines(extract).select("seq", "state", "city", "date", *_typed_counts())
+
+
+def _dated_lines(extract: DataFrame) -> DataFrame:
     return extract.select(
-        F.col("line_no").alias("seq"),
-        "state",
-        "city",
-        strict_date("date").alias("date"),
-        text_to_int("deaths").alias("deaths"),
-        text_to_int("confirmed").alias("confirmed"),
+        F.col("line_no").alias("seq"), "state", "city", strict_date("date").alias("date"),
+        F.col("deaths").alias("_deaths"), F.col("confirmed").alias("_confirmed"),
     )
 
 
+def _typed_counts() -> list:
+    return [text_to_int("_deaths").alias("deaths"), text_to_int("_confirmed").alias("confirmed")]
+
+
 def latest_snapshot(extract: DataFrame) -> DataFrame:
     """Every region-level line on its state's latest valid date, ties included.
 
     ``seq, state, deaths, confirmed, date``; null states and unparseable dates
-    are dropped first, and states compare as exact text.
+    are dropped first, and states compare as exact text.  Counts are parsed
+    only on the lines that survive.
     """
-    rows = typed_lines(parent_rows(extract))
-    return latest_rows(rows, keys=("state",), order="date").select(
-        "seq", "state", "deaths", "confirmed", "date")
+    latest = latest_rows(_dated_lines(parent_rows(extract)), keys=("state",), order="date")
+    return latest.select("seq", "state", *_typed_counts(), "date")
 
 
 def latest_city_snapshot(extract: DataFrame) -> DataFrame:
     """Every city-level line on its place's (state, city) latest valid date."""
-    rows = typed_lines(child_level_rows(extract))
-    return latest_rows(rows, keys=("state", "city"), order="date").select(
-        "seq", "state", "city", "deaths", "confirmed", "date")
+    latest = latest_rows(_dated_lines(child_level_rows(extract)), keys=("state", "city"), order="date")
+    return latest.select("seq", "state", "city", *_typed_counts(), "date")
 
 
 def snapshot_messages(snapshot: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyline.operators.store import (
     store_scan as scan_of,
     upsert_merge as merge_into,
 )
+from tallyline.operators.parallel import spread_for_cpu
 from tallyline.plans import sql_parts as sql
 from tallyline.plans.snapshot_jobs import latest_snapshot
 from tallyline.session import work_dir
@@ -56,7 +57,7 @@ def store_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_of(classify_messages(read_table(spark, tables_dir, TOPIC_MESSAGES)))
+    return valid_of(classify_messages(spread_for_cpu(read_table(spark, tables_dir, TOPIC_MESSAGES))))
 
 
 def upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.messages import OUTCOME_VALID, classify_messages
+from tallyline.operators.parallel import spread_for_cpu
 from tallyline.operators.store import fold_store_rows, message_patches
 from tallyline.sources.store import StoreLocation, write_batch
 
@@ -35,7 +36,7 @@ def valid_of(classified: DataFrame) -> DataFrame:
 def apply_message_batch(batch: DataFrame, batch_id: int, store: StoreLocation,
                         rejects_dir: str | None = None) -> None:
     """Apply one batch of topic rows to the store (and the rejects table)."""
-    classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_messages(spread_for_cpu(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rejects_dir:
             rejects_of(classified).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
