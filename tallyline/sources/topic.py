@@ -7,6 +7,12 @@ the folder as a Structured Streaming file source, which records the files it
 has read in its checkpoint and starts from the earliest file.  Within a
 publish, files are sorted by ``seq``.
 
+A trigger without a file limit takes every publish that arrived since the
+last one, so batches follow publish order and hence ``seq`` order.  A file
+limit (``max_files_per_trigger``) bounds batch size but may split a publish
+across batches in any order; the store upsert does not depend on batch order,
+so it stays exact either way.
+
 A Kafka topic can stand in for the folder (``publish_kafka``,
 ``kafka_stream``); the rest of the jobs only see the ``seq, key, value``
 columns.
