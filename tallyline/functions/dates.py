@@ -22,9 +22,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strict_date(text: Column | str) -> Column:
-    """DATE from ``yyyy-MM-dd`` text; null for anything else."""
+    """DATE from ``yyyy-MM-dd`` text; null for anything else.
+
+    The parsed day must format back to the same text, so a lenient parser
+    (a session on the legacy time parser) cannot roll 2021-02-30 into March.
+    """
     text = _col(text)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, ISO_DATE_FORMAT))
+    parsed = F.try_to_date(text, ISO_DATE_FORMAT)
+    return F.when(text.rlike(ISO_DATE_PATTERN) & (F.date_format(parsed, ISO_DATE_FORMAT) == text), parsed)
 
 
 def iso_date_text(date: Column | str) -> Column:

@@ -108,14 +108,19 @@ def crawl_outcomes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         .groupBy("crawl_id", "page_no")
         .agg(F.bool_or(page_failed()).alias("_failed"), F.bool_or(page_is_last()).alias("_last"))
     )
-    stop = F.when(F.col("_failed") | F.col("_last"), F.struct("page_no", "_failed"))
+    # The first stopping page and whether it failed, as one hash-aggregatable
+    # number: 2 * page_no, plus 1 when the page only ended the crawl.
+    stop_code = F.when(
+        F.col("_failed") | F.col("_last"),
+        F.col("page_no").cast("long") * 2 + F.when(F.col("_failed"), 0).otherwise(1),
+    )
     per_crawl = per_page.groupBy("crawl_id").agg(
-        F.min(stop).alias("_stop"),
+        F.min(stop_code).alias("_stop"),
         F.max("page_no").alias("_max_page"),
     ).select(
         "crawl_id",
-        F.col("_stop.page_no").alias("stop_page"),
-        F.col("_stop._failed").alias("_stop_failed"),
+        F.floor(F.col("_stop") / 2).cast("int").alias("stop_page"),
+        (F.col("_stop") % 2 == 0).alias("_stop_failed"),
         "_max_page",
     )
     cap = F.lit(max_pages)

@@ -121,9 +121,19 @@ def upsert_merge(target: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def merge_actions(target: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per key touched by valid messages: ``update`` when the target has it, else ``insert``."""
+    """Per key touched by valid messages: ``update`` when the target has it, else ``insert``.
+
+    Only target keys that a message touches are looked at: the target is
+    semi-joined with the touched keys (broadcast when they are few), so the
+    whole target is never shuffled.
+    """
     touched = valid.groupBy(*KEY).agg(F.count("*").alias("messages"))
-    existing = target.groupBy(*KEY).agg(F.lit(True).alias("_exists"))
+    existing = (
+        target.select(*KEY)
+        .join(touched.select(*KEY), on=list(KEY), how="left_semi")
+        .distinct()
+        .withColumn("_exists", F.lit(True))
+    )
     return touched.join(existing, on=list(KEY), how="left").select(
         *KEY,
         F.when(F.col("_exists"), F.lit("update")).otherwise(F.lit("insert")).alias("action"),

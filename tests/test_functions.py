@@ -40,6 +40,16 @@ def test_strict_date_accepts_only_iso_calendar_days(spark):
     assert got == DATES
 
 
+def test_strict_date_under_the_legacy_parser(spark):
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    try:
+        df = _one_col(spark, ["2021-02-30", "2021-02-28", "2021-13-01"])
+        got = [r.d for r in df.orderBy("i").select(strict_date("v").alias("d")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.legacy.timeParserPolicy")
+    assert [d.isoformat() if d else None for d in got] == [None, "2021-02-28", None]
+
+
 def test_iso_text_round_trips_valid_dates(spark):
     df = _one_col(spark, ["2020-02-25", "2022-03-27", "2021-02-30", None])
     got = [r.t for r in df.orderBy("i").select(iso_date_text(strict_date("v")).alias("t")).collect()]
