@@ -1,18 +1,18 @@
 """Positions in a total order, computed without funnelling rows into one task.
 
 ``with_position`` numbers rows 1..n in a total order given as ``(column,
-ascending)`` pairs.  Small inputs (at most ``rows_per_bucket`` rows, checked by
-a count) are numbered with a single window.  Larger inputs are cut into
-contiguous ranges of the order: split points come from a bounded sample, each
-row's range is a pure function of its sort key, rows are numbered inside their
-range by a window partitioned on it, and each range's offset (the row count of
-all earlier ranges, one small row per range) is broadcast back.  Every step is
-deterministic, so recomputing a partition after an executor loss gives the same
-numbers.
-
-Descending columns must be numeric; nulls sort last in both directions.  The
-order should be total (end with the table's key) so that ties cannot pile up
-in one range.
+ascending)`` pairs; nulls sort last in both directions.
+
+Inputs of at most ``rows_per_bucket`` rows (checked by a count) are numbered
+with a single window.  Larger inputs are range-partitioned on the order into
+about ``n / rows_per_bucket`` ranges; Spark's range partitioner samples split
+points and places each row by binary search.  The range of every row is then
+pinned by a reliable checkpoint, so recomputation after an executor loss can
+never move a row to another range.  Each range is numbered by its own window,
+and the ranges' offsets (one small row per range) are broadcast back.
+
+The order should be total (end with the table's key) so that ties cannot pile
+up in one range.
 """
 
 from __future__ import annotations
@@ -22,65 +22,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ROWS_PER_BUCKET = 2_000_000
-SAMPLES_PER_BUCKET = 64
-
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-_FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
+from tallyline.session import shared_root
 
-def _sort_key(df: DataFrame, order: Sequence[tuple[str, bool]]) -> Column:
-    """An ascending struct key equivalent to the requested order, nulls last."""
-    parts = []
-    for i, (name, ascending) in enumerate(order):
-        c = F.col(name)
-        parts.append(c.isNull().alias(f"n{i}"))
-        if ascending:
-            value = c
-        else:
-            dtype = df.schema[name].dataType
-            if isinstance(dtype, _INTEGRAL):
-                value = -c.cast("decimal(20,0)")
-            elif isinstance(dtype, _FRACTIONAL):
-                value = -c
-            else:
-                raise TypeError(f"descending order needs a numeric column, not {name}: {dtype}")
-        parts.append(value.alias(f"v{i}"))
-    return F.struct(*parts)
+ROWS_PER_BUCKET = 2_000_000
+INT32_MAX = 2**31 - 1
 
 
 def _row_order(order: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_last() for n, asc in order]
 
 
-def _bound_literal(row, key_type: T.DataType) -> Column:
-    return F.struct(*[F.lit(v).alias(k) for k, v in row.asDict().items()]).cast(key_type)
-
-
 def with_position(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "position",
                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``df`` plus ``name``, the 1-based INT position in ``order``."""
+    """``df`` plus ``name``, the 1-based position in ``order`` (INT while it fits)."""
     n = df.count()
+    position_type = "int" if n <= INT32_MAX else "long"
+    row_order = _row_order(order)
     if n <= rows_per_bucket:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*_row_order(order))).cast("int"))
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*row_order)).cast(position_type))
 
-    buckets = math.ceil(n / rows_per_bucket)
-    keyed = df.withColumn("_key", _sort_key(df, order))
-    key_type = keyed.schema["_key"].dataType
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / n)
-    sample = keyed.select("_key").sample(fraction=fraction, seed=17)
-    bounds = (
-        sample.withColumn("_i", F.row_number().over(Window.orderBy("_key")))
-        .where(F.col("_i") % SAMPLES_PER_BUCKET == 0)
-        .select("_key")
-        .collect()
+    shared_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(math.ceil(n / rows_per_bucket), *row_order)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    bound_array = F.array(*[_bound_literal(b["_key"], key_type) for b in bounds])
-    keyed = keyed.withColumn("_bucket", F.size(F.filter(bound_array, lambda b: b <= F.col("_key"))))
     offsets = (
-        keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
+        ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(
             "_offset",
             F.coalesce(
@@ -90,9 +59,9 @@ def with_position(df: DataFrame, order: Sequence[tuple[str, bool]], name: str =
         )
         .select("_bucket", "_offset")
     )
-    numbered = keyed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy("_key")))
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*row_order)))
     return (
         numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_bucket", "_offset", "_local", "_key")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(position_type))
+        .drop("_bucket", "_offset", "_local")
     )
