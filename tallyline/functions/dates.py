@@ -1,10 +1,11 @@
 """Report dates: strict ISO parsing and formatting.
 
 A report date parses only when its text is exactly ``yyyy-MM-dd`` and names a
-real calendar day.  The pattern check keeps out what Spark's formatter would
-otherwise tolerate (five-digit years, signs), and ``try_to_date`` turns
-impossible days such as 2021-02-30 into null instead of an error, whatever the
-session's ANSI setting.
+real calendar day.  The pattern check keeps out what a date cast would
+otherwise accept (surrounding spaces, single-digit parts, a time part), and
+``try_cast`` turns impossible days such as 2021-02-30 into null instead of an
+error, whatever the session's ANSI setting.  The cast is Spark's own strict
+parser, so the session's time-parser policy plays no part.
 """
 
 from __future__ import annotations
@@ -22,14 +23,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strict_date(text: Column | str) -> Column:
-    """DATE from ``yyyy-MM-dd`` text; null for anything else.
-
-    The parsed day must format back to the same text, so a lenient parser
-    (a session on the legacy time parser) cannot roll 2021-02-30 into March.
-    """
+    """DATE from ``yyyy-MM-dd`` text; null for anything else."""
     text = _col(text)
-    parsed = F.try_to_date(text, ISO_DATE_FORMAT)
-    return F.when(text.rlike(ISO_DATE_PATTERN) & (F.date_format(parsed, ISO_DATE_FORMAT) == text), parsed)
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def iso_date_text(date: Column | str) -> Column:
