@@ -43,24 +43,37 @@ REPORT_TEXT_COLUMNS = {
 }
 
 
+def _kept_records(pages: DataFrame, max_pages: int) -> tuple[DataFrame, list[str]]:
+    keep = ["crawl_id", "page_no"] + (["fetched_at"] if "fetched_at" in pages.columns else [])
+    return records_of(cutoff(pages, max_pages), keep=tuple(keep), item="item"), keep
+
+
+def _numbered(records: DataFrame, keep: list[str]) -> DataFrame:
+    ordered = with_position(records, [(c, True) for c in (*keep, "item")], name="line_no")
+    return ordered.select(F.col("line_no").cast("long"), *RECORD_NAMES)
+
+
 def extract_records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Records of the kept pages with ``line_no``, their 1-based place in extract order.
 
     Extract order is crawl, page, fetch time (a page saved twice adds its
     records again, later) and position in ``results``.
     """
-    keep = ["crawl_id", "page_no"] + (["fetched_at"] if "fetched_at" in pages.columns else [])
-    records = records_of(cutoff(pages, max_pages), keep=tuple(keep), item="item")
-    ordered = with_position(records, [(c, True) for c in (*keep, "item")], name="line_no")
-    return ordered.select(F.col("line_no").cast("long"), *RECORD_NAMES)
+    return _numbered(*_kept_records(pages, max_pages))
 
 
 def extract_crawl_to_csv(pages: DataFrame, csv_dir: str, max_pages: int = MAX_PAGES) -> CsvWrite:
     """Extractor job: keep each crawl's pages, flatten their records and save them as a CSV extract.
 
     Writes nothing, leaving an older extract in place, when no record is kept.
+    Emptiness is checked before records are numbered, so the check stops at
+    the first kept record.
     """
-    result = sink_csv(extract_records(pages, max_pages), csv_dir)
+    records, keep = _kept_records(pages, max_pages)
+    if records.isEmpty():
+        result = CsvWrite(written=False, rows=0)
+    else:
+        result = sink_csv(_numbered(records, keep), csv_dir, check_empty=False)
     if result.written:
         log.info("saved %d records to %s", result.rows, csv_dir)
     else:

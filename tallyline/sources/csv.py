@@ -35,13 +35,14 @@ class CsvWrite:
     rows: int
 
 
-def csv_sink(df: DataFrame, path: str) -> CsvWrite:
+def csv_sink(df: DataFrame, path: str, check_empty: bool = True) -> CsvWrite:
     """Replace the CSV folder at ``path`` with ``df``; write nothing for an empty input.
 
     An empty input leaves any older folder at ``path`` untouched.  The row
-    count is observed during the write, not by a second pass.
+    count is observed during the write, not by a second pass.  Callers that
+    already know ``df`` has rows pass ``check_empty=False``.
     """
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return CsvWrite(written=False, rows=0)
     obs = Observation("csv_sink")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
