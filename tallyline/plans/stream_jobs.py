@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.plans.store_jobs import STORE_OUTPUT, latest_per_state
+from tallyline.plans.store_jobs import STORE_OUTPUT
 from tallyline.session import work_dir
 from tallyline.sources.store import compact_store, read_store, store_at
 from tallyline.sources.tables import CASE_STORE, TOPIC_MESSAGES, read_table, table_path
 from tallyline.sources.topic import publish, topic_stream
 from tallyline.streaming.consumer import run_consumer
+from tallyline.streaming.latest_view import read_view
 from tallyline.streaming.outcomes import (
     read_outcome_counts,
     start_outcome_counts,
@@ -30,12 +31,16 @@ def _published_topic(spark: SparkSession, tables_dir: str, label: str, files: in
 
 
 def ingest_into_store(spark: SparkSession, tables_dir: str, label: str, files: int | None = None,
-                      max_files_per_trigger: int | None = None):
-    """Consume the published topic onto ``case_store``; returns the store location and work folder."""
+                      max_files_per_trigger: int | None = None, view: bool = False):
+    """Consume the published topic onto ``case_store``; returns the store location and work folder.
+
+    With ``view``, the consumer also keeps the latest record per state in ``<work>/latest``.
+    """
     work, topic_dir = _published_topic(spark, tables_dir, label, files)
     store = store_at(f"{work}/store", base=table_path(tables_dir, CASE_STORE))
     run_consumer(topic_stream(spark, topic_dir, max_files_per_trigger), store,
-                 checkpoint=f"{work}/checkpoints/consumer", rejects_dir=f"{work}/rejects")
+                 checkpoint=f"{work}/checkpoints/consumer", rejects_dir=f"{work}/rejects",
+                 view_dir=f"{work}/latest" if view else None)
     return store, work
 
 
@@ -45,8 +50,9 @@ def stream_ingest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = ingest_into_store(spark, tables_dir, "latest-per-state")
-    return latest_per_state(read_store(spark, store))
+    """The consumer's latest-record view after the topic is drained, in several batches."""
+    _, work = ingest_into_store(spark, tables_dir, "latest-per-state", files=4, max_files_per_trigger=1, view=True)
+    return read_view(spark, f"{work}/latest")
 
 
 def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ row per key, to the store's ``batch_id=N`` folder.  Both writes replace the
 folder of their batch, so when a restart re-runs the last uncommitted batch the
 store and the rejects end up as if it ran once.  The checkpoint records which
 topic files each batch read, so a restart resumes after the last committed
-batch.  Bad messages never stop the stream.
+batch.  Bad messages never stop the stream.  Optionally the consumer also
+keeps a view of each state's latest record (``streaming.latest_view``).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tallyline.functions.messages import OUTCOME_VALID, classify_messages
 from tallyline.operators.parallel import spread_for_cpu
 from tallyline.operators.store import fold_store_rows, message_patches
 from tallyline.sources.store import StoreLocation, write_batch
+from tallyline.streaming.latest_view import init_view, update_view
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
@@ -34,24 +36,32 @@ def valid_of(classified: DataFrame) -> DataFrame:
 
 
 def apply_message_batch(batch: DataFrame, batch_id: int, store: StoreLocation,
-                        rejects_dir: str | None = None) -> None:
-    """Apply one batch of topic rows to the store (and the rejects table)."""
+                        rejects_dir: str | None = None, view_dir: str | None = None) -> None:
+    """Apply one batch of topic rows to the store (and the rejects table and latest view)."""
     classified = classify_messages(spread_for_cpu(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rejects_dir:
             rejects_of(classified).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
-        write_batch(fold_store_rows(message_patches(valid_of(classified))), store, batch_id)
+        folded = fold_store_rows(message_patches(valid_of(classified)))
+        write_batch(folded, store, batch_id)
+        if view_dir:
+            update_view(batch.sparkSession, folded, view_dir, batch_id)
     finally:
         classified.unpersist()
 
 
 def start_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
                    rejects_dir: str | None = None, available_now: bool = True,
-                   processing_time: str | None = None) -> StreamingQuery:
-    """Start consuming ``stream`` into ``store``; bounded when ``available_now``."""
+                   processing_time: str | None = None, view_dir: str | None = None) -> StreamingQuery:
+    """Start consuming ``stream`` into ``store``; bounded when ``available_now``.
+
+    With ``view_dir``, the latest record per state is kept there as batches arrive.
+    """
+    if view_dir:
+        init_view(stream.sparkSession, store, view_dir)
     writer = (
         stream.writeStream
-        .foreachBatch(lambda df, batch_id: apply_message_batch(df, batch_id, store, rejects_dir))
+        .foreachBatch(lambda df, batch_id: apply_message_batch(df, batch_id, store, rejects_dir, view_dir))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -62,9 +72,9 @@ def start_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
 
 
 def run_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
-                 rejects_dir: str | None = None) -> StreamingQuery:
+                 rejects_dir: str | None = None, view_dir: str | None = None) -> StreamingQuery:
     """Consume everything available now, then stop."""
-    query = start_consumer(stream, store, checkpoint, rejects_dir, available_now=True)
+    query = start_consumer(stream, store, checkpoint, rejects_dir, available_now=True, view_dir=view_dir)
     query.awaitTermination()
     return query
 

@@ -1,0 +1,98 @@
+"""A view of each region's latest stored record, kept up to date by the consumer.
+
+The view holds, per state, the store record on the state's latest valid
+``yyyy-MM-dd`` date, with its per-field ``seq`` so it can be merged further.
+It starts from the store once (``batch_id=-1``); then every batch writes, to
+its own ``batch_id`` folder, the new latest record of each state it changed.
+Reading the view takes, per state, the record of the highest batch.
+
+A batch needs neither the store nor its history.  A key the batch touches can
+change its state's latest record only when its date is on or after the
+state's current latest date: on that date it is the very record in the view,
+so the batch's writes fold into the view's copy; after it, the key cannot yet
+be in the store, so the batch's writes are the whole record.  Each batch
+therefore reads the view (one row per state per batch) and its own writes.
+A replayed batch reads only the batches before it and replaces its own folder.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyline.functions.dates import strict_date
+from tallyline.operators.latest import latest_rows
+from tallyline.operators.store import KEY, STORE_COLUMNS, fold_store_rows
+from tallyline.sources.store import DELTA_SCHEMA, StoreLocation, read_store_rows
+
+INITIAL_BATCH = -1
+
+
+def latest_by_day(rows: DataFrame) -> DataFrame:
+    """Canonical store rows on their state's latest valid date (one per state)."""
+    dated = rows.withColumn("_day", strict_date("date"))
+    return latest_rows(dated, keys=("state",), order="_day").select(*STORE_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(DELTA_SCHEMA).parquet(path).schema
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return False
+        raise
+    return True
+
+
+def init_view(spark: SparkSession, store: StoreLocation, view_dir: str) -> None:
+    """Start the view from the store, once."""
+    first = f"{view_dir}/batch_id={INITIAL_BATCH}"
+    if not _exists(spark, first):
+        latest_by_day(read_store_rows(spark, store)).write.mode("overwrite").parquet(first)
+
+
+def read_view_rows(spark: SparkSession, view_dir: str, before: int | None = None) -> DataFrame:
+    """Canonical rows of the view: per state, the record of its highest batch (below ``before``)."""
+    view = spark.read.schema(DELTA_SCHEMA).parquet(view_dir)
+    if before is not None:
+        view = view.where(F.col("batch_id") < before)
+    latest = view.groupBy("state").agg(F.max_by(F.struct(*STORE_COLUMNS), "batch_id").alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(c) for c in STORE_COLUMNS])
+
+
+def read_view(spark: SparkSession, view_dir: str) -> DataFrame:
+    """The view as users see it: ``state, date, deaths, confirmed``."""
+    return read_view_rows(spark, view_dir).select("state", "date", "deaths", "confirmed")
+
+
+def update_view(spark: SparkSession, batch_rows: DataFrame, view_dir: str, batch_id: int) -> None:
+    """Write the new latest record of every state that the batch's folded writes change.
+
+    The previous view, the candidate records and their fold are each used
+    twice; all are bounded by the batch's keys plus one row per state, so
+    they are kept for the length of the update instead of being recomputed.
+    """
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
+    try:
+        previous = keep(read_view_rows(spark, view_dir, before=batch_id))
+        previous_days = previous.select("state", strict_date("date").alias("_prev_day"))
+        candidates = keep(
+            batch_rows.withColumn("_day", strict_date("date"))
+            .where(F.col("_day").isNotNull())
+            .join(previous_days, on="state", how="left")
+            .where(F.col("_prev_day").isNull() | (F.col("_day") >= F.col("_prev_day")))
+            .select(*STORE_COLUMNS)
+        )
+        same_record = previous.join(candidates.select(*KEY), on=list(KEY), how="left_semi")
+        merged = keep(fold_store_rows(candidates.unionByName(same_record.select(*STORE_COLUMNS))))
+        latest_by_day(merged).write.mode("overwrite").parquet(f"{view_dir}/batch_id={batch_id}")
+    finally:
+        for df in kept:
+            df.unpersist()
