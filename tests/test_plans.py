@@ -62,3 +62,30 @@ def test_no_python_udfs(spark, tables, job):
 def test_store_merge_shuffles_only_touched_keys(spark, tables):
     plan = _final_plan(store_jobs.upsert_merge(spark, tables))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+
+
+def test_hot_key_is_collapsed_before_the_shuffle(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tallyline.operators.latest import latest_rows
+
+    # Made-up lines where one key holds a third of all rows.
+    lines = spark.range(0, 3000).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("K%d", F.col("id") % 50)).alias("state"),
+        F.date_add(F.lit("2021-01-01").cast("date"), (F.col("id") % 40).cast("int")).alias("date"),
+    )
+    path = f"{scratch}/lines"
+    lines.write.parquet(path)
+    result = latest_rows(spark.read.parquet(path), keys=("state",), order="date")
+    plan = _final_plan(result)
+    assert "partial_max" in plan and "Window" not in plan
+    assert result.where("state = 'HOT'").count() == 25
+
+
+def test_spreading_leaves_wide_inputs_alone(spark):
+    from tallyline.operators.parallel import spread_for_cpu
+
+    wide = spark.range(0, 100, numPartitions=16)
+    assert spread_for_cpu(wide, 8) is wide
+    assert spread_for_cpu(spark.range(0, 100, numPartitions=1), 8).rdd.getNumPartitions() == 8
