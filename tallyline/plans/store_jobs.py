@@ -10,6 +10,7 @@ from tallyline.functions.messages import classify_messages
 from tallyline.operators.latest import latest_rows
 from tallyline.operators.store import (
     field_presence,
+    fold_store_rows,
     merge_actions,
     message_patches,
     public_view,
@@ -19,7 +20,7 @@ from tallyline.operators.store import (
 from tallyline.operators.parallel import spread_for_cpu
 from tallyline.plans import sql_parts as sql
 from tallyline.plans.snapshot_jobs import latest_snapshot
-from tallyline.session import work_dir
+from tallyline.session import shared_root, work_dir
 from tallyline.sources.tables import CASE_REPORTS, CASE_STORE, TOPIC_MESSAGES, read_table
 from tallyline.streaming.consumer import valid_of
 
@@ -60,14 +61,27 @@ def _valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_of(classify_messages(spread_for_cpu(read_table(spark, tables_dir, TOPIC_MESSAGES))))
 
 
+def staged_patches(valid: DataFrame) -> DataFrame:
+    """Valid messages folded to one write per key and staged with a reliable checkpoint.
+
+    The merge reads the writes twice (for the touched keys and for the fold);
+    staging them decodes every message once and cuts the lineage.
+    """
+    shared_root(valid.sparkSession)
+    return fold_store_rows(message_patches(valid)).checkpoint(eager=True)
+
+
 def upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All topic messages merged into ``case_store`` in one batch."""
-    patches = message_patches(_valid_messages(spark, tables_dir))
+    patches = staged_patches(_valid_messages(spark, tables_dir))
     return public_view(merge_into(_store(spark, tables_dir), patches))
 
 
 def upsert_merge_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_actions(_store(spark, tables_dir), _valid_messages(spark, tables_dir))
+    """Dry run of the merge; the keys of valid messages are staged so each message is decoded once."""
+    shared_root(spark)
+    keys = _valid_messages(spark, tables_dir).select("state", "date").checkpoint(eager=True)
+    return merge_actions(_store(spark, tables_dir), keys)
 
 
 def snapshot_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
