@@ -14,26 +14,29 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _configured_root(spark: SparkSession) -> str | None:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     try:
-        current = spark.sparkContext.getCheckpointDir()
+        return spark.sparkContext.getCheckpointDir() or None
     except Exception:
-        current = None
-    return current or None
+        return None
 
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared working folder of the session.
 
-    On a cluster this must be set (``spark.checkpoint.dir``); a local session
-    without it gets a fresh private folder.
+    It is the folder named by ``spark.checkpoint.dir``; when the context has no
+    checkpoint directory registered yet, that folder is registered, so
+    ``DataFrame.checkpoint()`` writes there too.  On a cluster the setting is
+    required; a local session without it gets a fresh private folder.
     """
-    root = _configured_root(spark)
-    if root:
-        return root.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = _context_checkpoint_dir(spark)
+    if named:
+        if not current:
+            spark.sparkContext.setCheckpointDir(named)
+        return named.rstrip("/")
+    if current:
+        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs keep working tables and "
