@@ -3,15 +3,17 @@
 A message body is meant to be a JSON object with ``state``, ``date``,
 ``deaths`` and ``confirmed``.  Decoding classifies every body:
 
-* ``malformed``: null, empty, not valid JSON, not a JSON object, single-quoted,
-  or a ``deaths``/``confirmed`` that is neither null nor a JSON integer within
-  32 bits (``12.0``, ``1e3`` and ``"4567"`` all fail);
+* ``malformed``: null, empty, not valid JSON (text after the closing brace
+  included), not a JSON object, single-quoted, or a ``deaths``/``confirmed``
+  that is neither null nor a JSON integer within 32 bits (``12.0``, ``1e3``
+  and ``"4567"`` all fail);
 * ``missing_key``: well formed, but ``state`` or ``date`` is absent, null or
   empty text;
 * ``valid``: everything else.
 
 Key fields are read as text: a JSON string as is (untrimmed), any other value
-as its JSON text, so the number 0 becomes ``"0"``.  ``_present`` lists, sorted,
+as its JSON text, so the number 0 becomes ``"0"``.  When a body repeats a
+key, the last occurrence counts.  ``_present`` lists, sorted,
 which of the four fields occur as keys, explicit nulls included, so a later
 upsert can tell "set to null" from "not sent".
 
@@ -61,19 +63,32 @@ def _parsed(messages: DataFrame, value: str, keep) -> DataFrame:
     return messages.select(*keep, F.inline(F.array(F.struct(fields, typed))))
 
 
-def _decoded_columns() -> dict[str, Column]:
+def _last(fields: Column, name: str) -> Column:
+    """Text of the last occurrence of ``name`` in the parsed object (later keys win)."""
+    return F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == name), F.lit(-1))["value"]
+
+
+def _decoded_columns(value: Column) -> dict[str, Column]:
     fields, typed = F.col("_fields"), F.col("_typed")
+    keys = F.map_keys(fields)
+    # A body that repeats a key is rare; only then is the last occurrence searched for.
+    repeats_a_key = F.size(keys) != F.size(F.array_distinct(keys))
+    text = {name: F.when(repeats_a_key, _last(fields, name)).otherwise(fields[name]) for name in MESSAGE_FIELDS}
     bad_measure = F.lit(False)
     for m in MEASURES:
-        bad_measure = bad_measure | (fields[m].isNotNull() & typed[m].isNull())
-    malformed = fields.isNull() | bad_measure
-    present = F.array_sort(F.filter(F.map_keys(fields), lambda k: k.isin(*MESSAGE_FIELDS)))
+        bad_measure = bad_measure | (text[m].isNotNull() & typed[m].isNull())
+    # The parser stops after the first complete value, so text after the
+    # closing brace would otherwise go unnoticed.
+    ends_as_object = F.rtrim(value, F.lit(" \t\n\r")).endswith("}")
+    malformed = fields.isNull() | ~ends_as_object | bad_measure
+    # The field names in sorted order that occur as keys, each once.
+    present = F.array_intersect(F.array(*[F.lit(n) for n in MESSAGE_FIELDS]), keys)
     ok = ~malformed
 
     return {
         "malformed": malformed,
-        "state": F.when(ok, fields["state"]),
-        "date": F.when(ok, fields["date"]),
+        "state": F.when(ok, text["state"]),
+        "date": F.when(ok, text["date"]),
         "deaths": F.when(ok, typed["deaths"]),
         "confirmed": F.when(ok, typed["confirmed"]),
         "_present": F.when(ok, present),
@@ -85,8 +100,9 @@ def decode_messages(messages: DataFrame, value: str = "value", keep=("seq",)) ->
 
     For malformed bodies every decoded column is null.
     """
-    parsed = _parsed(messages, value, keep)
-    return parsed.select(*keep, *[c.alias(n) for n, c in _decoded_columns().items()])
+    parsed = _parsed(messages, value, (*keep, value) if value not in keep else keep)
+    cols = _decoded_columns(F.col(value))
+    return parsed.select(*keep, *[c.alias(n) for n, c in cols.items()])
 
 
 def _outcome(decoded_state: Column, decoded_date: Column, malformed: Column) -> Column:

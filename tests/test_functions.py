@@ -108,11 +108,14 @@ MESSAGES = [
     '{"state":0,"date":"2021-02-13","deaths":-3}',
     '{"state":" qx","date":"2021-2-1","extra":"x","deaths":null}',
     '{"state":null,"date":"2021-02-13"}',
+    '{"state":"A","date":"2021-01-01","state":"B","deaths":1,"deaths":2}',
+    '{"state":"QX","date":"2021-02-13"} trailing',
+    ' {"state":"QX","date":"2021-02-13"}\n',
 ]
 EXPECTED_OUTCOMES = [
     "valid", "valid", "valid", "valid", "valid", "missing_key", "missing_key", "malformed", "malformed",
     "malformed", "malformed", "malformed", "missing_key", "malformed", "malformed", "malformed", "malformed",
-    "malformed", "valid", "valid", "missing_key",
+    "malformed", "valid", "valid", "missing_key", "valid", "malformed", "valid",
 ]
 
 
@@ -131,7 +134,8 @@ def test_decoded_fields_and_presence(spark):
     assert rows[4]._present == ["confirmed", "date", "state"]
     assert rows[19].state == "0" and rows[19].deaths == -3
     assert rows[20].state == " qx" and rows[20].date == "2021-2-1" and rows[20]._present == ["date", "deaths", "state"]
-    for seq in (8, 9, 10, 15):
+    assert (rows[22].state, rows[22].deaths, rows[22]._present) == ("B", 2, ["date", "deaths", "state"])
+    for seq in (8, 9, 10, 15, 23):
         r = rows[seq]
         assert r.malformed and r.state is None and r.deaths is None and r._present is None
 
