@@ -97,17 +97,37 @@ def fold_store_rows(rows: DataFrame) -> DataFrame:
 def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
     """Canonical ``base`` rows (unique per key) with canonical ``patches`` folded in.
 
-    Only base rows whose key a patch touches take part in the fold; the others
-    pass through unshuffled.  The touched keys are aggregated from the patches
-    and joined to the base, so when they are few, adaptive execution broadcasts
-    them and the base is only scanned.
+    The writes are folded to one row per key and left-joined to the base, so
+    each base row merges with its key's writes field by field (the higher
+    ``seq`` wins) in a single projection; when the writes are few, adaptive
+    execution broadcasts them and the base is only scanned.  Keys the base
+    lacks are the folded writes whose key matched no base row; the matched
+    keys come out of the same join, so finding them needs no second look at
+    the base's keys.
     """
-    touched = patches.select(*KEY).distinct().withColumn("_touched", F.lit(True))
-    tagged = base.join(touched, on=list(KEY), how="left")
-    untouched = canonical_rows(tagged.where(F.col("_touched").isNull()).drop("_touched"))
-    hit = tagged.where(F.col("_touched")).drop("_touched").select(*STORE_COLUMNS)
-    merged = fold_store_rows(hit.unionByName(patches.select(*STORE_COLUMNS)))
-    return untouched.unionByName(merged)
+    folded = fold_store_rows(patches)
+    writes = folded.select(
+        *KEY,
+        *[F.col(c).alias(f"_w{c}") for c in (*MEASURES, "deaths_seq", "confirmed_seq", "_present")],
+        F.lit(True).alias("_hit"),
+    )
+    joined = base.join(writes, on=list(KEY), how="left")
+    merged = []
+    for m in MEASURES:
+        new_seq, old_seq = F.col(f"_w{m}_seq"), F.col(f"{m}_seq")
+        take_new = new_seq.isNotNull() & (old_seq.isNull() | (new_seq >= old_seq))
+        merged.append(F.when(take_new, F.col(f"_w{m}")).otherwise(F.col(m)).alias(m))
+        merged.append(F.when(take_new, new_seq).otherwise(old_seq).alias(f"{m}_seq"))
+    has = {
+        f: _has(f) | F.coalesce(F.array_contains("_w_present", f), F.lit(False))
+        for f in ("state", "date")
+    }
+    updated = joined.select(
+        *KEY, *merged, has["state"].alias("_has_state"), has["date"].alias("_has_date"),
+    ).select(*KEY, *MEASURES, _present_names(), "deaths_seq", "confirmed_seq")
+    matched = joined.where(F.col("_hit")).select(*KEY)
+    inserted = folded.join(matched, on=list(KEY), how="left_anti")
+    return updated.unionByName(inserted.select(*STORE_COLUMNS))
 
 
 def public_view(rows: DataFrame) -> DataFrame:
