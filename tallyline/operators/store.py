@@ -8,10 +8,11 @@ one key, the write with the highest ``seq`` wins.
 Rows of the store carry, per measure, the ``seq`` of the write that set it
 (``deaths_seq``, ``confirmed_seq``; null when never set).  A value present in a
 store loaded from elsewhere, which predates every message, gets ``BASE_SEQ``.
-Merging is then one aggregation over the union of store rows and patches: per
-key, each measure is ``max_by(value, seq)``.  That fold is commutative,
-associative and idempotent, so any split of the messages into batches, any
-batch order and any replay of a batch give the same store.
+Merging keeps, per key and measure, the value with the highest ``seq``: writes
+fold with ``max_by(value, seq)`` and meet the stored row in a field-by-field
+comparison of ``seq``.  That merge is commutative, associative and idempotent,
+so any split of the messages into batches, any batch order and any replay of a
+batch give the same store.
 
 ``_present`` is the sorted list of the four field names ever set on a record.
 """

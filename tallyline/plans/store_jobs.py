@@ -9,6 +9,7 @@ from tallyline.functions.dates import iso_date_text, strict_date
 from tallyline.functions.messages import classify_messages
 from tallyline.operators.latest import latest_rows
 from tallyline.operators.store import (
+    FIELD_NAMES,
     field_presence,
     fold_store_rows,
     merge_actions,
@@ -37,7 +38,7 @@ def snapshot_patches(snapshot: DataFrame) -> DataFrame:
     """Canonical store writes from snapshot rows: every field set, ``seq`` orders writes."""
     return message_patches(snapshot.select(
         "seq", "state", iso_date_text("date").alias("date"), "deaths", "confirmed",
-        F.array(*[F.lit(n) for n in ("confirmed", "date", "deaths", "state")]).alias("_present"),
+        F.array(*[F.lit(n) for n in FIELD_NAMES]).alias("_present"),
     ))
 
 
