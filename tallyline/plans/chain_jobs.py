@@ -48,7 +48,9 @@ def end_to_end_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # empty into null is treated as null.
 CHAIN_REPORT_SQL = f"""
 WITH rec AS (
-  SELECT row_number() OVER (ORDER BY crawl_id, page_no, fetched_at, item) AS seq, r.*
+  SELECT row_number() OVER (ORDER BY crawl_id, page_no, fetched_at, item, r.state, r.city, r.place_type,
+                            r.city_code, r.date, r.deaths, r.confirmed, r.estimated_population, r.death_rate) AS seq,
+         r.*
   FROM (SELECT crawl_id, page_no, fetched_at, generate_subscripts(results, 1) AS item, unnest(results) AS r
         FROM {sql.kept_pages()} k) x),
 t AS (

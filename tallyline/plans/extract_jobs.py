@@ -49,7 +49,10 @@ def _kept_records(pages: DataFrame, max_pages: int) -> tuple[DataFrame, list[str
 
 
 def _numbered(records: DataFrame, keep: list[str]) -> DataFrame:
-    ordered = with_position(records, [(c, True) for c in (*keep, "item")], name="line_no")
+    # Copies of one page tie on crawl, page, fetch time and item; the record
+    # fields break those ties, so numbering is the same on every recomputation.
+    order = [(c, True) for c in (*keep, "item", *RECORD_NAMES)]
+    ordered = with_position(records, order, name="line_no")
     return ordered.select(F.col("line_no").cast("long"), *RECORD_NAMES)
 
 
