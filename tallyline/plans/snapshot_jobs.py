@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.counts import text_to_int
+from tallyline.functions.counts import long_to_int, text_to_int
 from tallyline.functions.dates import iso_date_text, strict_date
 from tallyline.functions.messages import encode_json
 from tallyline.operators.latest import join_on_latest as join_rows_on_latest
@@ -15,9 +15,10 @@ from tallyline.operators.latest import latest_rows
 from tallyline.operators.latest import max_per_key as max_of_key
 from tallyline.operators.levels import child_level_rows, parent_level_rows as parent_rows
 from tallyline.operators.levels import project_columns as project
+from tallyline.operators.pages import MAX_PAGES, page_cutoff, page_records
 from tallyline.plans import sql_parts as sql
 from tallyline.session import work_dir
-from tallyline.sources.tables import CASE_REPORTS, read_table
+from tallyline.sources.tables import API_PAGES, CASE_REPORTS, read_table
 from tallyline.sources.topic import publish, read_topic
 
 log = logging.getLogger(__name__)
@@ -185,3 +186,37 @@ SELECT seq, state AS key, CAST(to_json(struct_pack(state := state, deaths := dea
        date := strftime(date, '%Y-%m-%d'))) AS VARCHAR) AS value
 FROM {sql.latest_snapshot()} s
 """
+
+
+def pages_snapshot(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Latest region-level records straight from saved pages, without the CSV stage.
+
+    Records of the pages the crawl cutoff keeps (a page saved twice counts
+    twice), region-level only, with parsed dates and 32-bit counts; per state,
+    every record on its latest valid date, with the page it came from.
+    """
+    records = page_records(page_cutoff(pages, max_pages), keep=("crawl_id", "page_no"), item=None)
+    dated = parent_rows(records).select(
+        "crawl_id", "page_no", "state", strict_date("date").alias("date"),
+        long_to_int("deaths").alias("deaths"), long_to_int("confirmed").alias("confirmed"),
+    )
+    return latest_rows(dated, keys=("state",), order="date").select(
+        "crawl_id", "page_no", "state", "deaths", "confirmed", "date")
+
+
+def pages_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages_snapshot(read_table(spark, tables_dir, API_PAGES))
+
+
+PAGES_SNAPSHOT_SQL = f"""
+WITH t AS (
+  SELECT crawl_id, page_no, r.state, {sql.strict_date('r.date')} AS date,
+         CASE WHEN r.deaths BETWEEN -2147483648 AND 2147483647 THEN CAST(r.deaths AS INTEGER) END AS deaths,
+         CASE WHEN r.confirmed BETWEEN -2147483648 AND 2147483647 THEN CAST(r.confirmed AS INTEGER) END AS confirmed
+  FROM (SELECT crawl_id, page_no, unnest(results) AS r FROM {sql.kept_pages()} k) x
+  WHERE {sql.region_level('r.city')}),
+v AS (SELECT * FROM t WHERE state IS NOT NULL AND date IS NOT NULL),
+m AS (SELECT state, MAX(date) AS latest FROM v GROUP BY state)
+SELECT v.crawl_id, v.page_no, v.state, v.deaths, v.confirmed, v.date
+FROM v JOIN m ON v.state = m.state AND v.date = m.latest
+"""

@@ -38,6 +38,7 @@ CASES = [
     (sj.latest_per_key, sj.LATEST_SNAPSHOT_SQL),
     (sj.latest_city_rows, sj.LATEST_CITY_LINES_SQL),
     (sj.snapshot_publish, sj.SNAPSHOT_MESSAGES_SQL),
+    (sj.pages_latest_snapshot, sj.PAGES_SNAPSHOT_SQL),
     (mj.decode_json, mj.DECODED_MESSAGES_SQL),
     (mj.valid_records, mj.VALID_MESSAGES_SQL),
     (mj.rejected_records, mj.REJECTED_MESSAGES_SQL),
