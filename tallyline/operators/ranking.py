@@ -34,9 +34,12 @@ def _row_order(order: Sequence[tuple[str, bool]]) -> list[Column]:
 
 
 def with_position(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "position",
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """``df`` plus ``name``, the 1-based position in ``order`` (INT while it fits)."""
-    n = df.count()
+                  rows_per_bucket: int = ROWS_PER_BUCKET, count: int | None = None) -> DataFrame:
+    """``df`` plus ``name``, the 1-based position in ``order`` (INT while it fits).
+
+    ``count`` is the row count of ``df`` when the caller already knows it.
+    """
+    n = df.count() if count is None else count
     position_type = "int" if n <= INT32_MAX else "long"
     row_order = _row_order(order)
     if n <= rows_per_bucket:

@@ -48,11 +48,11 @@ def _kept_records(pages: DataFrame, max_pages: int) -> tuple[DataFrame, list[str
     return records_of(cutoff(pages, max_pages), keep=tuple(keep), item="item"), keep
 
 
-def _numbered(records: DataFrame, keep: list[str]) -> DataFrame:
+def _numbered(records: DataFrame, keep: list[str], count: int | None = None) -> DataFrame:
     # Copies of one page tie on crawl, page, fetch time and item; the record
     # fields break those ties, so numbering is the same on every recomputation.
     order = [(c, True) for c in (*keep, "item", *RECORD_NAMES)]
-    ordered = with_position(records, order, name="line_no")
+    ordered = with_position(records, order, name="line_no", count=count)
     return ordered.select(F.col("line_no").cast("long"), *RECORD_NAMES)
 
 
@@ -69,14 +69,15 @@ def extract_crawl_to_csv(pages: DataFrame, csv_dir: str, max_pages: int = MAX_PA
     """Extractor job: keep each crawl's pages, flatten their records and save them as a CSV extract.
 
     Writes nothing, leaving an older extract in place, when no record is kept.
-    Emptiness is checked before records are numbered, so the check stops at
-    the first kept record.
+    The kept records are counted once, before numbering; the count decides
+    both whether to write and how to number.
     """
     records, keep = _kept_records(pages, max_pages)
-    if records.isEmpty():
+    kept = records.count()
+    if kept == 0:
         result = CsvWrite(written=False, rows=0)
     else:
-        result = sink_csv(_numbered(records, keep), csv_dir, check_empty=False)
+        result = sink_csv(_numbered(records, keep, count=kept), csv_dir, check_empty=False)
     if result.written:
         log.info("saved %d records to %s", result.rows, csv_dir)
     else:
