@@ -51,3 +51,19 @@ def test_compact(spark, scratch):
     assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base", "--to", f"{scratch}/v2"]) == 0
     rows = read_store(spark, store_at(f"{scratch}/v2", base=f"{scratch}/v2/base")).collect()
     assert [(r.state, r.deaths, r.confirmed) for r in rows] == [("SP", 1, 2)]
+
+
+def test_extract_keeps_the_old_extract_when_nothing_is_kept(spark, scratch, capsys):
+    import os
+
+    _pages(spark, f"{scratch}/pages")
+    assert main(["extract", "--pages", f"{scratch}/pages", "--out", f"{scratch}/extract"]) == 0
+    before = sorted(os.listdir(f"{scratch}/extract"))
+    # Pages made up for the test: every crawl fails on its first page.
+    rec = "array<struct<state:string,date:string,deaths:bigint>>"
+    spark.createDataFrame([(1, 1, 503, None, [("SP", "2021-03-01", 1)]), (2, 1, None, "n", None)],
+                          f"crawl_id long, page_no int, status int, next string, results {rec}"
+                          ).write.parquet(f"{scratch}/failed")
+    assert main(["extract", "--pages", f"{scratch}/failed", "--out", f"{scratch}/extract"]) == 0
+    assert "no records kept; nothing written" in capsys.readouterr().out
+    assert sorted(os.listdir(f"{scratch}/extract")) == before
