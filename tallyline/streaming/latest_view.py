@@ -13,10 +13,22 @@ so the batch's writes fold into the view's copy; after it, the key cannot yet
 be in the store, so the batch's writes are the whole record.  Each batch
 therefore reads the view (one row per state per batch) and its own writes.
 A replayed batch reads only the batches before it and replaces its own folder.
+
+Every ``full_every`` batches the whole view is written as a snapshot instead of
+the changes, and readers start from the latest snapshot, so reading the view
+costs at most one snapshot plus ``full_every`` small change sets, however long
+the stream has run.
+
+::
+
+    <view>/snapshots/batch_id=N/   the whole view after batch N (N = -1: the start)
+    <view>/changes/batch_id=N/     the states batch N changed
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +40,8 @@ from tallyline.operators.store import KEY, STORE_COLUMNS, fold_store_rows
 from tallyline.sources.store import DELTA_SCHEMA, StoreLocation, read_store_rows
 
 INITIAL_BATCH = -1
+_BATCH_IN_PATH = re.compile(r"/batch_id=(-?[0-9]+)/")
+FULL_EVERY = 50
 
 
 def latest_by_day(rows: DataFrame) -> DataFrame:
@@ -48,17 +62,29 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def init_view(spark: SparkSession, store: StoreLocation, view_dir: str) -> None:
     """Start the view from the store, once."""
-    first = f"{view_dir}/batch_id={INITIAL_BATCH}"
+    first = f"{view_dir}/snapshots/batch_id={INITIAL_BATCH}"
     if not _exists(spark, first):
         latest_by_day(read_store_rows(spark, store)).write.mode("overwrite").parquet(first)
 
 
+def _latest_snapshot_id(spark: SparkSession, view_dir: str, before: int | None) -> int:
+    """The highest snapshot batch below ``before``, from the file listing (no job runs)."""
+    files = spark.read.schema(DELTA_SCHEMA).parquet(f"{view_dir}/snapshots").inputFiles()
+    ids = {int(m.group(1)) for f in files if (m := _BATCH_IN_PATH.search(f))}
+    return max(i for i in ids if before is None or i < before)
+
+
 def read_view_rows(spark: SparkSession, view_dir: str, before: int | None = None) -> DataFrame:
-    """Canonical rows of the view: per state, the record of its highest batch (below ``before``)."""
-    view = spark.read.schema(DELTA_SCHEMA).parquet(view_dir)
-    if before is not None:
-        view = view.where(F.col("batch_id") < before)
-    latest = view.groupBy("state").agg(F.max_by(F.struct(*STORE_COLUMNS), "batch_id").alias("_r"))
+    """Canonical rows of the view after the batches below ``before`` (all batches by default)."""
+    start = _latest_snapshot_id(spark, view_dir, before)
+    snapshot = spark.read.schema(DELTA_SCHEMA).parquet(f"{view_dir}/snapshots").where(F.col("batch_id") == start)
+    parts = snapshot
+    if _exists(spark, f"{view_dir}/changes"):
+        changes = spark.read.schema(DELTA_SCHEMA).parquet(f"{view_dir}/changes").where(F.col("batch_id") > start)
+        if before is not None:
+            changes = changes.where(F.col("batch_id") < before)
+        parts = snapshot.unionByName(changes)
+    latest = parts.groupBy("state").agg(F.max_by(F.struct(*STORE_COLUMNS), "batch_id").alias("_r"))
     return latest.select(*[F.col(f"_r.{c}").alias(c) for c in STORE_COLUMNS])
 
 
@@ -67,9 +93,13 @@ def read_view(spark: SparkSession, view_dir: str) -> DataFrame:
     return read_view_rows(spark, view_dir).select("state", "date", "deaths", "confirmed")
 
 
-def update_view(spark: SparkSession, batch_rows: DataFrame, view_dir: str, batch_id: int) -> None:
+def update_view(spark: SparkSession, batch_rows: DataFrame, view_dir: str, batch_id: int,
+                full_every: int | None = None) -> None:
     """Write the new latest record of every state that the batch's folded writes change.
 
+    Every ``full_every`` batches (``FULL_EVERY`` by default) the whole view is
+    written as a snapshot instead.
+
     The previous view, the candidate records and their fold are each used
     twice; all are bounded by the batch's keys plus one row per state, so
     they are kept for the length of the update instead of being recomputed.
@@ -92,7 +122,14 @@ def update_view(spark: SparkSession, batch_rows: DataFrame, view_dir: str, batch
         )
         same_record = previous.join(candidates.select(*KEY), on=list(KEY), how="left_semi")
         merged = keep(fold_store_rows(candidates.unionByName(same_record.select(*STORE_COLUMNS))))
-        latest_by_day(merged).write.mode("overwrite").parquet(f"{view_dir}/batch_id={batch_id}")
+        changed = latest_by_day(merged)
+        every = FULL_EVERY if full_every is None else full_every
+        if every and batch_id % every == every - 1:
+            unchanged = previous.join(changed.select("state"), on="state", how="left_anti")
+            whole = unchanged.select(*STORE_COLUMNS).unionByName(changed)
+            whole.write.mode("overwrite").parquet(f"{view_dir}/snapshots/batch_id={batch_id}")
+        else:
+            changed.write.mode("overwrite").parquet(f"{view_dir}/changes/batch_id={batch_id}")
     finally:
         for df in kept:
             df.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.messages import classify_messages
@@ -150,10 +151,13 @@ def _view_base(spark, path):
     ], "state string, date string, deaths int, confirmed int, _present array<string>").write.parquet(path)
 
 
-def test_latest_view_follows_the_store_across_batches_and_replays(spark, scratch):
+@pytest.mark.parametrize("full_every", [50, 2])
+def test_latest_view_follows_the_store_across_batches_and_replays(spark, scratch, monkeypatch, full_every):
     from tallyline.plans.store_jobs import latest_per_state
+    from tallyline.streaming import latest_view
     from tallyline.streaming.latest_view import read_view
 
+    monkeypatch.setattr(latest_view, "FULL_EVERY", full_every)
     base = f"{scratch}/base"
     _view_base(spark, base)
     topic, ck, view = f"{scratch}/topic", f"{scratch}/ck", f"{scratch}/view"
@@ -178,3 +182,5 @@ def test_latest_view_follows_the_store_across_batches_and_replays(spark, scratch
     assert got["RJ"] == ("2021-03-05", 60, None)
     assert got["MG"] == ("2021-02-28", None, 300)
     assert "AM" not in got
+    snapshots = sorted(os.listdir(f"{view}/snapshots"))
+    assert ("batch_id=1" in snapshots) == (full_every == 2)
