@@ -51,7 +51,7 @@ def stream_ingest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer's latest-record view after the topic is drained, in several batches."""
-    _, work = ingest_into_store(spark, tables_dir, "latest-per-state", files=4, max_files_per_trigger=1, view=True)
+    _, work = ingest_into_store(spark, tables_dir, "latest-per-state", files=2, max_files_per_trigger=1, view=True)
     return read_view(spark, f"{work}/latest")
 
 
