@@ -8,7 +8,7 @@ Spark session comes from the launcher's configuration.
     python -m tallyline consume  --topic TOPIC_DIR --store STORE_DIR [--base TABLE]
                                  --checkpoint DIR [--rejects DIR] [--every "30 seconds"]
     python -m tallyline query    --store STORE_DIR [--base TABLE] --threshold N [--save LOG_DIR]
-    python -m tallyline compact  --store STORE_DIR [--base TABLE] --to NEW_STORE_DIR
+    python -m tallyline compact  --store STORE_DIR [--base TABLE]
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic", required=True)
 
     for name, text in (("consume", "topic to the keyed store"), ("query", "threshold report over the store"),
-                       ("compact", "merge a store's batch writes into a new base table")):
+                       ("compact", "fold a store's batch writes into a new compacted table")):
         s = sub.add_parser(name, help=text)
         s.add_argument("--store", required=True)
         s.add_argument("--base", default=None, help="table the store's writes apply to")
@@ -55,8 +55,6 @@ def _parser() -> argparse.ArgumentParser:
         elif name == "query":
             s.add_argument("--threshold", required=True)
             s.add_argument("--save", default=None, help="saved-query log to append to")
-        else:
-            s.add_argument("--to", required=True)
     return p
 
 
@@ -90,8 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.save:
             print(f"{run.saved} saved-query record(s) appended")
     else:
-        compact_store(spark, store_at(args.store, base=args.base), f"{args.to.rstrip('/')}/base", args.to)
-        print(f"compacted store written to {args.to}")
+        after = compact_store(spark, store_at(args.store, base=args.base))
+        print("nothing new to compact" if after is None else f"store compacted up to batch {after}")
     return 0
 
 

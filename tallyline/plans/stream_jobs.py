@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.store_jobs import STORE_OUTPUT
 from tallyline.session import work_dir
-from tallyline.sources.store import compact_store, read_store, store_at
+from tallyline.sources.store import compact_store, read_compaction, read_store, store_at
 from tallyline.sources.tables import CASE_STORE, TOPIC_MESSAGES, read_table, table_path
 from tallyline.sources.topic import publish, topic_stream
 from tallyline.streaming.consumer import run_consumer
@@ -56,10 +56,10 @@ def stream_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build a batch-wise store from several topic files, then compact it to a new table."""
-    store, work = ingest_into_store(spark, tables_dir, "compaction", files=4, max_files_per_trigger=1)
-    compacted = compact_store(spark, store, f"{work}/compacted/base", f"{work}/compacted")
-    return read_store(spark, compacted).select(*STORE_OUTPUT)
+    """Build a batch-wise store from several topic files, then compact it into one table."""
+    store, _ = ingest_into_store(spark, tables_dir, "compaction", files=4, max_files_per_trigger=1)
+    after = compact_store(spark, store)
+    return read_compaction(spark, store, after).select(*STORE_OUTPUT)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

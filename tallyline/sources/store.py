@@ -1,23 +1,30 @@
-"""Keyed store layout: a base table plus one folder of writes per streaming batch.
+"""Keyed store layout: a base table, one folder of writes per streaming batch, and compactions.
 
 ::
 
-    <base>                      the store the writes apply to (any store table)
-    <deltas>/batch_id=N/        the folded writes of batch N
+    <base>                                the table the store started from (optional)
+    <root>/deltas/batch_id=N/             the folded writes of batch N
+    <root>/compacted/after_batch=N/data/  the whole store after batch N
+    <root>/compacted/after_batch=N/done/  written once ``data`` is complete
 
 A streaming batch writes only its own folded writes, overwriting its
 ``batch_id`` folder, so a replayed batch replaces rather than repeats itself
-and no batch rewrites the store.  Reading applies all writes to the base with
-the field-level fold.  Compaction writes the folded store to a new location,
-leaving the batch-wise store readable until the new table is complete.
+and no batch rewrites the store.  Reading takes the latest finished
+compaction (or the base) and applies the batch writes after it with the
+field-level merge.  Compaction folds everything up to the newest batch into a
+new folder while the consumer keeps writing; readers switch to it only once
+its ``done`` marker exists, so the batch-wise store stays readable until the
+new table is complete.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.operators.store import (
@@ -39,17 +46,28 @@ STORE_SCHEMA = T.StructType([
     T.StructField("confirmed_seq", T.LongType()),
 ])
 DELTA_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+_MARKER_SCHEMA = "after_batch long"
+_AFTER_IN_PATH = re.compile(r"/after_batch=(-?[0-9]+)/done/")
+_BATCH_IN_PATH = re.compile(r"/batch_id=(-?[0-9]+)/")
 
 
 @dataclass(frozen=True)
 class StoreLocation:
-    deltas: str
+    root: str
     base: str | None = None
 
+    @property
+    def deltas(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
+
 
 def store_at(root: str, base: str | None = None) -> StoreLocation:
-    """A store whose batch writes live under ``root``, applied to the table at ``base``."""
-    return StoreLocation(deltas=f"{root.rstrip('/')}/deltas", base=base)
+    """A store kept under ``root``, starting from the table at ``base`` if given."""
+    return StoreLocation(root=root.rstrip("/"), base=base)
 
 
 def write_batch(rows: DataFrame, store: StoreLocation, batch_id: int) -> None:
@@ -57,19 +75,47 @@ def write_batch(rows: DataFrame, store: StoreLocation, batch_id: int) -> None:
     rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store.deltas}/batch_id={batch_id}")
 
 
-def _read_deltas(spark: SparkSession, store: StoreLocation) -> DataFrame | None:
+def _listed(spark: SparkSession, path: str, schema) -> list[str]:
+    """Committed data files under ``path`` (a listing; no job runs)."""
     try:
-        return spark.read.schema(DELTA_SCHEMA).parquet(store.deltas).select(*STORE_COLUMNS)
+        return spark.read.schema(schema).parquet(path).inputFiles()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None
+            return []
         raise
 
 
-def read_store_rows(spark: SparkSession, store: StoreLocation) -> DataFrame:
-    """Canonical store rows (with per-field ``seq``), one per key."""
-    deltas = _read_deltas(spark, store)
-    base = stored_rows(spark.read.parquet(store.base)) if store.base else None
+def _ids(files: list[str], pattern: re.Pattern) -> set[int]:
+    return {int(m.group(1)) for f in files if (m := pattern.search(f))}
+
+
+def latest_compaction(spark: SparkSession, store: StoreLocation) -> int | None:
+    """The batch after which the latest finished compaction was taken, if any."""
+    done = _ids(_listed(spark, store.compacted, _MARKER_SCHEMA), _AFTER_IN_PATH)
+    return max(done) if done else None
+
+
+def _read_deltas(spark: SparkSession, store: StoreLocation, after: int | None,
+                 upto: int | None) -> DataFrame | None:
+    if not _listed(spark, store.deltas, DELTA_SCHEMA):
+        return None
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(store.deltas)
+    if after is not None:
+        deltas = deltas.where(F.col("batch_id") > after)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    return deltas.select(*STORE_COLUMNS)
+
+
+def read_store_rows(spark: SparkSession, store: StoreLocation, upto: int | None = None) -> DataFrame:
+    """Canonical store rows (with per-field ``seq``), one per key, after batch ``upto`` (default: all)."""
+    after = latest_compaction(spark, store)
+    if after is not None and (upto is None or after <= upto):
+        base = spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/after_batch={after}/data")
+    else:
+        after = None
+        base = stored_rows(spark.read.parquet(store.base)) if store.base else None
+    deltas = _read_deltas(spark, store, after, upto)
     if base is None and deltas is None:
         return spark.createDataFrame([], STORE_SCHEMA)
     if deltas is None:
@@ -84,11 +130,25 @@ def read_store(spark: SparkSession, store: StoreLocation) -> DataFrame:
     return public_view(read_store_rows(spark, store))
 
 
-def compact_store(spark: SparkSession, store: StoreLocation, new_base: str, new_root: str) -> StoreLocation:
-    """Write the folded store to ``new_base`` and return a store based on it.
+def compact_store(spark: SparkSession, store: StoreLocation) -> int | None:
+    """Fold the store up to its newest batch into a new compaction; returns that batch.
 
-    The new table keeps the per-field ``seq``, so later writes still merge by
-    arrival order.  Nothing of the old store is touched.
+    Nothing is rewritten or removed: the compaction goes to a new folder, and
+    readers use it once its ``done`` marker is written.  The consumer may keep
+    writing batches meanwhile; they are applied on top.  Returns ``None`` when
+    there is nothing new to compact.
     """
-    read_store_rows(spark, store).write.mode("errorifexists").parquet(new_base)
-    return store_at(new_root, base=new_base)
+    batches = _ids(_listed(spark, store.deltas, DELTA_SCHEMA), _BATCH_IN_PATH)
+    upto = max(batches) if batches else -1
+    latest = latest_compaction(spark, store)
+    if latest is not None and latest >= upto:
+        return None
+    target = f"{store.compacted}/after_batch={upto}"
+    read_store_rows(spark, store, upto=upto).write.mode("overwrite").parquet(f"{target}/data")
+    spark.createDataFrame([(upto,)], _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/done")
+    return upto
+
+
+def read_compaction(spark: SparkSession, store: StoreLocation, after_batch: int) -> DataFrame:
+    """The public rows of one finished compaction."""
+    return public_view(spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/after_batch={after_batch}/data"))

@@ -43,13 +43,16 @@ def test_query_refuses_a_non_integer_threshold(spark, scratch, capsys):
     assert "must be an integer" in capsys.readouterr().err
 
 
-def test_compact(spark, scratch):
+def test_compact(spark, scratch, capsys):
     store_dir = f"{scratch}/store"
     spark.createDataFrame([("SP", "2021-03-02", 1, 2, ["confirmed", "date", "deaths", "state"])],
                           "state string, date string, deaths int, confirmed int, _present array<string>"
                           ).write.parquet(f"{scratch}/base")
-    assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base", "--to", f"{scratch}/v2"]) == 0
-    rows = read_store(spark, store_at(f"{scratch}/v2", base=f"{scratch}/v2/base")).collect()
+    assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base"]) == 0
+    assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base"]) == 0
+    out = capsys.readouterr().out
+    assert "store compacted up to batch -1" in out and "nothing new to compact" in out
+    rows = read_store(spark, store_at(store_dir)).collect()
     assert [(r.state, r.deaths, r.confirmed) for r in rows] == [("SP", 1, 2)]
 
 

@@ -119,3 +119,20 @@ def test_store_layout_replayed_batch_replaces_itself(spark, scratch):
 def test_empty_store_reads_empty(spark, scratch):
     assert read_store(spark, store_at(f"{scratch}/nothing")).count() == 0
     assert spark.createDataFrame([], STORE_SCHEMA).count() == 0
+
+
+def test_compaction_is_used_only_when_finished_and_later_batches_apply(spark, scratch):
+    from tallyline.sources.store import compact_store, latest_compaction, read_compaction
+
+    store = store_at(f"{scratch}/store")
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[:2]))), store, 0)
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[2:4], first=3))), store, 1)
+    assert compact_store(spark, store) == 1 and latest_compaction(spark, store) == 1
+    assert compact_store(spark, store) is None
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[4:], first=5))), store, 2)
+    assert _as_dict(read_store(spark, store)) == EXPECTED
+    assert len(_as_dict(read_compaction(spark, store, 1))) == 2
+    # A compaction whose marker is missing (still being written) is ignored.
+    spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{store.compacted}/after_batch=2/data")
+    assert latest_compaction(spark, store) == 1
+    assert _as_dict(read_store(spark, store)) == EXPECTED
