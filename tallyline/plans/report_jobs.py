@@ -21,7 +21,7 @@ from tallyline.operators.report import (
 )
 from tallyline.plans import sql_parts as sql
 from tallyline.plans.store_jobs import latest_per_state
-from tallyline.session import work_dir
+from tallyline.session import shared_root, work_dir
 from tallyline.sources.saved_queries import append_saved_queries, read_saved_queries
 from tallyline.sources.tables import CASE_STORE, SAVED_QUERIES, read_table
 
@@ -45,9 +45,12 @@ def run_threshold_query(store: DataFrame, threshold: int, log_dir: str | None =
     """Query tool job: report stored rows above ``threshold``, show them and save the query.
 
     Display lines stream to ``echo`` one partition at a time; the saved-query
-    record is appended to ``log_dir`` only when the report is non-empty.
+    record is appended to ``log_dir`` only when the report is non-empty.  The
+    report is staged once with a reliable checkpoint, since showing, saving
+    and returning it would otherwise each recompute it from the store.
     """
-    report = report_of(store, threshold, extra=("_present",))
+    shared_root(store.sparkSession)
+    report = report_of(store, threshold, extra=("_present",)).checkpoint(eager=True)
     if echo is not None:
         for row in lines_of(report).orderBy("position").toLocalIterator():
             echo(row["line"])
