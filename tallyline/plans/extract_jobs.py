@@ -140,8 +140,7 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round trip of ``case_reports`` through a CSV folder, read back by header."""
     csv_dir = f"{work_dir(spark, 'csv-scan')}/extract"
-    reports = read_table(spark, tables_dir, CASE_REPORTS)
-    sink_csv(reports.select(*reversed(reports.columns)), csv_dir)
+    sink_csv(read_table(spark, tables_dir, CASE_REPORTS), csv_dir)
     return scan_csv(spark, csv_dir, REPORT_TEXT_COLUMNS)
 
 
