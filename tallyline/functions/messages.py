@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 
 # The four fields a snapshot message carries, in sorted order.
 MESSAGE_FIELDS = ("confirmed", "date", "deaths", "state")
-KEY_FIELDS = ("state", "date")
 MEASURES = ("deaths", "confirmed")
 
 # Strict JSON: Spark accepts single-quoted strings unless told otherwise.
