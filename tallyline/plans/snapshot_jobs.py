@@ -24,11 +24,6 @@ from tallyline.sources.topic import publish, read_topic
 log = logging.getLogger(__name__)
 
 
-def typed_lines(extract: DataFrame) -> DataFrame:
-    """Extract lines with ``seq`` (the line number), parsed date and 32-bit counts."""
-    return _dated_lines(extract).select("seq", "state", "city", "date", *_typed_counts())
-
-
 def _dated_lines(extract: DataFrame) -> DataFrame:
     return extract.select(
         F.col("line_no").alias("seq"), "state", "city", strict_date("date").alias("date"),
