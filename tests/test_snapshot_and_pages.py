@@ -125,3 +125,14 @@ def test_union_batches_by_name(spark):
     b = spark.createDataFrame([("y", 2.5)], "b string, c double")
     rows = union_batches(a, b, a).orderBy(F.col("b")).collect()
     assert [(r.a, r.b, r.c) for r in rows] == [(1, "x", None), (1, "x", None), (None, "y", 2.5)]
+
+
+def test_extract_records_are_numbered_densely_in_extract_order(spark):
+    from tallyline.plans.extract_jobs import extract_records
+
+    pages = _pages(spark).withColumn("fetched_at", F.lit(None).cast("timestamp"))
+    kept = page_cutoff(_pages(spark), max_pages=3)
+    rows = extract_records(pages, max_pages=3).orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == list(range(1, 2 * kept.count() + 1))
+    # Two records per kept page: the region record (page's date) comes before the city record.
+    assert [r.city for r in rows[:2]] == [None, "x"] and rows[0].date == "2021-01-01"
