@@ -173,7 +173,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
         .join(classes.select("id", "digest", "weight"), "id"),
         "candidates",
     )
-    sets = texts.join(candidates, "id").mapInArrow(
+    # Candidates grow with the corpus: the same join at every size, never a broadcast.
+    sets = texts.join(candidates.hint("merge"), "id").mapInArrow(
         _payload, "id long, weight long, places array<struct<bucket: long, n: long>>, ngrams binary, minhash binary"
     )
     links = staged(
