@@ -13,7 +13,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,32 +26,40 @@ from tallyline.llm.groups import block_links, components, shared_places
 from tallyline.llm.staging import staged
 
 THRESHOLD = 0.98
-PARTS, ENTRIES = 4, 16
-#: Height of a cap in standard deviations of a random dot product.
-HEIGHT = 3.2
+PARTS, LEAST_ENTRIES = 4, 16
+#: The height of a cap lets a random vector exceed so many directions on average.
+FILTERS = 32
 #: A vector that exceeds fewer directions takes this many of its highest ones.
 LEAST_FILTERS = 24
+#: Directions per vector of a label, so that unrelated vectors seldom meet at any size.
+SPREAD = 128
 
 
 @functools.cache
-def product_code(dim: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def product_code(dim: int, entries: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """A random rotation of ``dim`` dimensions and one code book of unit entries per part."""
     rng = np.random.default_rng(dim)
     rotation = np.linalg.qr(rng.standard_normal((dim, dim)))[0]
     books = []
     for part in np.array_split(np.arange(dim), min(PARTS, dim)):
-        book = rng.standard_normal((ENTRIES, len(part)))
+        book = rng.standard_normal((entries, len(part)))
         books.append(book / np.linalg.norm(book, axis=1, keepdims=True))
     return rotation, books
 
 
-def decode(unit: np.ndarray, height: float = HEIGHT, least: int = LEAST_FILTERS) -> np.ndarray:
+def entries_for(vectors: int) -> int:
+    """Entries per code book when up to ``vectors`` share a label: directions grow with the data."""
+    return max(LEAST_ENTRIES, math.ceil((SPREAD * vectors) ** (1 / PARTS)))
+
+
+def decode(unit: np.ndarray, entries: int = LEAST_ENTRIES, least: int = LEAST_FILTERS) -> np.ndarray:
     """Numbers of the directions that ``unit`` exceeds, found part by part.
 
     A prefix of entries is extended only while the best remaining parts could
     still lift it to the height.
     """
-    rotation, books = product_code(len(unit))
+    rotation, books = product_code(len(unit), entries)
+    height = NormalDist().inv_cdf(1 - min(0.5, FILTERS / entries ** len(books)))
     rotated, scores, start = rotation @ unit, [], 0
     for book in books:
         scores.append(book @ rotated[start : start + book.shape[1]] / math.sqrt(len(books)))
@@ -61,10 +70,10 @@ def decode(unit: np.ndarray, height: float = HEIGHT, least: int = LEAST_FILTERS)
         numbers, sums = np.zeros(1, np.int64), np.zeros(1)
         for part, own in enumerate(scores):
             sums = (sums[:, None] + own).ravel()
-            numbers = (numbers[:, None] * ENTRIES + np.arange(ENTRIES)).ravel()
+            numbers = (numbers[:, None] * entries + np.arange(entries)).ravel()
             may = sums + best_rest[part + 1] >= cut
             numbers, sums = numbers[may], sums[may]
-        if len(sums) >= min(least, ENTRIES ** len(books)):
+        if len(sums) >= min(least, entries ** len(books)):
             break
         cut -= 0.25 / math.sqrt(len(unit))
     if cut < height / math.sqrt(len(unit)):
@@ -72,7 +81,11 @@ def decode(unit: np.ndarray, height: float = HEIGHT, least: int = LEAST_FILTERS)
     return numbers
 
 
-def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filters(entries: int) -> Callable:
+    return lambda batches: _filter_rows(batches, entries)
+
+
+def _filter_rows(batches: Iterator[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
     """Per vector: a digest of label and components, its filters and its components as float64 bytes."""
     for batch in batches:
         digests, buckets, packed = [], [], []
@@ -88,7 +101,7 @@ def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             unit = vector / length
             group = f"{len(unit)} {label} ".encode()
             digests.append(hashlib.blake2b(group + vector.tobytes(), digest_size=16).digest())
-            buckets.append([xxhash.xxh3_64_intdigest(group + n.tobytes()) - 2**63 for n in decode(unit)])
+            buckets.append([xxhash.xxh3_64_intdigest(group + n.tobytes()) - 2**63 for n in decode(unit, entries)])
             packed.append(unit.tobytes())
         yield pa.record_batch(
             [batch["id"], pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(packed, pa.binary())],
@@ -114,7 +127,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: st
     one more copy.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
-    filtered = staged(rows.mapInArrow(_filters, "id long, digest binary, buckets array<long>, unit binary"), "filters")
+    most = rows.groupBy("label").count().agg(F.max("count")).first()[0] or 1
+    filtered = staged(rows.mapInArrow(_filters(entries_for(most)), "id long, digest binary, buckets array<long>, unit binary"), "filters")
     classes = staged(
         filtered.where("id is not null and digest is not null").groupBy("digest").agg(
             F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"),
