@@ -11,6 +11,7 @@ deals the pieces of each length into the slots of the patterns.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections import Counter
@@ -27,26 +28,42 @@ from tallyline.llm.words import WordCache, words_of
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
+CLOSING_MARKS = ".,;:!?"
 #: Weights of tokens, documents and attention cost in the dot product.
 WEIGHTS = (1.0, 0.0, 0.5)
 
 
+@functools.cache
+def _word_tokens(tokenizer: str) -> WordCache:
+    """Token ids of words as bytes, kept for all tasks that a Python worker runs."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    encode = Tokenizer.from_file(tokenizer).encode
+
+    def make(word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(CLOSING_MARKS)
+        if stem != text and stem.isalpha() and stem.lower().isalpha():  # letters and marks are never in one token
+            return tokens[stem.encode()] + tokens[text[len(stem) :].encode()]
+        return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    tokens = WordCache(make, 900_000)
+    return tokens
+
+
 def piece_table(docs: DataFrame, tokenizer: str, most_tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Token pieces of every text: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``part``, ``nth``.
 
-    ``tokenizer`` is the path of a ``tokenizers`` file whose tokens never cross
-    white space, so each word is encoded once and remembered.  Every document
+    ``tokenizer`` is the path of a ``tokenizers`` file that splits texts at white
+    space and between letters and marks, so each word is encoded once and remembered.  Every document
     ends with token 0; only those longer than ``most_tokens`` are cut.  ``part``
     and ``nth`` number the pieces of each length within a task.  ``with_ids``
     adds the tokens themselves (``ids``).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encode = Tokenizer.from_file(tokenizer).encode
-        encoded = WordCache(lambda w: np.array(encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes(), 900_000)
+        encoded = _word_tokens(tokenizer)
         end, part, seen = np.array([END_OF_TEXT], "<u4").tobytes(), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows, columns = [], ([], [], [], [], [])
