@@ -88,8 +88,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.save:
             print(f"{run.saved} saved-query record(s) appended")
     else:
-        after = compact_store(spark, store_at(args.store, base=args.base))
-        print("nothing new to compact" if after is None else f"store compacted up to batch {after}")
+        version = compact_store(spark, store_at(args.store, base=args.base))
+        print("nothing new to compact" if version is None else f"store compacted, version {version}")
     return 0
 
 

@@ -13,7 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: sign, digits with optional fraction, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_TEXT_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+SIGN_AND_DIGITS = r"\A\s*([+-]?[0-9]*)"
+SIGNED_PARTS = r"\A\s*([+-]?)0*([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\s*\z"
+# No count below 2^31 has more digits than this.
+COUNT_DIGITS = 11
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -23,17 +27,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _with_exponent(text: Column) -> Column:
+    """The integer digits of a number with an exponent, found by moving the point in its text."""
+    sign, whole, fraction, power = (F.regexp_extract(text, SIGNED_PARTS, k) for k in (1, 2, 3, 4))
+    shift = F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), -(10**9)).otherwise(10**9))
+    digits = F.concat(whole, fraction)
+    keep = F.length(whole) + shift
+    leading_zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"\A0+", ""))
+    too_large = keep - leading_zeros > COUNT_DIGITS
+    moved = F.when(keep <= 0, "0").otherwise(F.rpad(F.substring(digits, F.lit(1), keep), F.least(keep, F.lit(400)), "0"))
+    return F.when(F.regexp_replace(digits, "0", "") == "", "0").when(~too_large, F.concat(sign, moved))
+
+
 def text_to_int(text: Column | str) -> Column:
     """INT from decimal text, truncated toward zero; null when not a finite
     number or outside the 32-bit range.
 
-    The number goes through DECIMAL(38, 18), which is exact for ordinary
-    inputs, so ``2147483647.9`` truncates to 2147483647 instead of rounding.
+    Only the digits before the decimal point are converted, so a long
+    fraction cannot round the result up.
     """
     text = _col(text)
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    as_decimal = stripped.try_cast("decimal(38,18)")
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), as_decimal.try_cast("int"))
+    digits = F.regexp_extract(text, SIGN_AND_DIGITS, 1)
+    plain = F.when(digits.isin("", "+", "-"), "0").otherwise(digits)
+    whole = F.when(text.rlike("[eE]"), _with_exponent(text)).otherwise(plain)
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), whole.try_cast("int"))
 
 
 def long_to_int(value: Column | str) -> Column:

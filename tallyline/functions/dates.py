@@ -2,10 +2,10 @@
 
 A report date parses only when its text is exactly ``yyyy-MM-dd`` and names a
 real calendar day.  The pattern check keeps out what a date cast would
-otherwise accept (surrounding spaces, single-digit parts, a time part), and
-``try_cast`` turns impossible days such as 2021-02-30 into null instead of an
-error, whatever the session's ANSI setting.  The cast is Spark's own strict
-parser, so the session's time-parser policy plays no part.
+otherwise accept (surrounding spaces and line breaks, single-digit parts, a time
+part), and ``try_cast`` turns impossible days such as 2021-02-30 into null
+instead of an error, whatever the session's ANSI setting.  The cast is Spark's
+own strict parser, so the session's time-parser policy plays no part.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exactly four digits, dash, two digits, dash, two digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Exactly four digits, dash, two digits, dash, two digits; "$" would allow a final line break.
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 

@@ -17,10 +17,11 @@ key, the last occurrence counts.  ``_present`` lists, sorted,
 which of the four fields occur as keys, explicit nulls included, so a later
 upsert can tell "set to null" from "not sent".
 
-Two built-in parses do the work on the JVM side: a ``MAP<STRING, STRING>``
-parse gives validity, key presence and field text, and a typed parse of the two
-measures tells JSON integers from everything else (a measure whose text is
-present but whose typed value is null was not a 32-bit integer).
+Three built-in parses do the work on the JVM side: a ``MAP<STRING, STRING>``
+parse gives key presence and field text, a typed parse of the two measures tells
+JSON integers from everything else (a measure whose text is present but whose
+typed value is null was not a 32-bit integer), and a third makes sure that nothing
+follows the object.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ from pyspark.sql import types as T
 MESSAGE_FIELDS = ("confirmed", "date", "deaths", "state")
 MEASURES = ("deaths", "confirmed")
 
-# Strict JSON: Spark accepts single-quoted strings unless told otherwise.
-JSON_READ_OPTIONS = {"allowSingleQuotes": "false"}
+# Strict JSON: Spark accepts single-quoted strings and NaN unless told otherwise.
+JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _TYPED_MEASURES = T.StructType([T.StructField(m, T.IntegerType()) for m in MEASURES])
@@ -57,9 +58,29 @@ def _parsed(messages: DataFrame, value: str, keep) -> DataFrame:
     once: Catalyst can neither push a filter on the decoded fields below a
     generator nor inline the parse into every expression that uses it.
     """
-    fields = F.from_json(F.col(value), _TEXT_MAP, JSON_READ_OPTIONS).alias("_fields")
-    typed = F.from_json(F.col(value), _TYPED_MEASURES, JSON_READ_OPTIONS).alias("_typed")
-    return messages.select(*keep, F.inline(F.array(F.struct(fields, typed))))
+    body = F.col(value)
+    fields = F.from_json(body, _TEXT_MAP, JSON_READ_OPTIONS).alias("_fields")
+    typed = F.from_json(body, _TYPED_MEASURES, JSON_READ_OPTIONS).alias("_typed")
+    return messages.select(*keep, F.inline(F.array(F.struct(fields, typed, _is_one_value(body).alias("_whole")))))
+
+
+def _is_one_value(body: Column) -> Column:
+    """Whether ``body`` is one JSON value and nothing more.
+
+    The parser stops after the first complete value.  So the body is read as
+    the first element of an array whose second is the body's own hash, which no
+    body can hold: anything after the value breaks the array or its length.
+    """
+    seal = F.md5(body)
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", JSON_READ_OPTIONS)
+    return F.coalesce((F.size(elements) == 2) & (F.try_element_at(elements, F.lit(2)) == seal), F.lit(False))
+
+
+def _number_as_written(text: Column, body: Column, name: str) -> Column:
+    """``text``, or where it is a number with a fraction or exponent, its digits as the body has them."""
+    written = F.regexp_extract(body, rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
+    is_fraction = text.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & (written.try_cast("double") == text.try_cast("double"))
+    return F.when(is_fraction, written).otherwise(text)
 
 
 def _last(fields: Column, name: str) -> Column:
@@ -76,18 +97,15 @@ def _decoded_columns(value: Column) -> dict[str, Column]:
     bad_measure = F.lit(False)
     for m in MEASURES:
         bad_measure = bad_measure | (text[m].isNotNull() & typed[m].isNull())
-    # The parser stops after the first complete value, so text after the
-    # closing brace would otherwise go unnoticed.
-    ends_as_object = F.rtrim(value, F.lit(" \t\n\r")).endswith("}")
-    malformed = fields.isNull() | ~ends_as_object | bad_measure
+    malformed = fields.isNull() | ~F.col("_whole") | bad_measure
     # The field names in sorted order that occur as keys, each once.
     present = F.array_intersect(F.array(*[F.lit(n) for n in MESSAGE_FIELDS]), keys)
     ok = ~malformed
 
     return {
         "malformed": malformed,
-        "state": F.when(ok, text["state"]),
-        "date": F.when(ok, text["date"]),
+        "state": F.when(ok, _number_as_written(text["state"], value, "state")),
+        "date": F.when(ok, _number_as_written(text["date"], value, "date")),
         "deaths": F.when(ok, typed["deaths"]),
         "confirmed": F.when(ok, typed["confirmed"]),
         "_present": F.when(ok, present),

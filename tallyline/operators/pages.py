@@ -30,6 +30,13 @@ RECORD_FIELDS = (
     ("estimated_population", T.LongType()),
     ("death_rate", T.DoubleType()),
 )
+# Where a record came from, in the order in which records arrived.
+ARRIVAL_FIELDS = (
+    ("crawl_id", T.LongType()),
+    ("page_no", T.IntegerType()),
+    ("fetched_at", T.StringType()),
+    ("item", T.IntegerType()),
+)
 
 
 def page_failed() -> Column:
@@ -57,10 +64,13 @@ def crawl_cutoffs(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
 
 def page_cutoff(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The page rows each crawl keeps, every column unchanged."""
+    """The page rows each crawl keeps, every column unchanged.
+
+    Pages past the cap are left out before the join, so their records are not read.
+    """
     cutoffs = crawl_cutoffs(pages, max_pages)
     return (
-        pages.join(cutoffs, on="crawl_id", how="inner")
+        pages.where(F.col("page_no") <= max_pages).join(cutoffs, on="crawl_id", how="inner")
         .where(F.col("page_no") <= F.col("_keep_upto"))
         .drop("_keep_upto")
     )
@@ -101,48 +111,36 @@ def crawl_outcomes(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
 
     ``stop_reason`` is ``cap`` when the crawl reached the cap without stopping
     earlier, ``truncated`` when it has no stop and ends before the cap,
-    ``failed`` when its stop page failed, ``last_page`` otherwise.
+    ``failed`` when its stop page failed, ``last_page`` otherwise.  One
+    aggregate per crawl gives all of it; the set of page numbers it keeps is
+    bounded by the cap.
     """
-    per_page = (
-        pages.select("crawl_id", "page_no", "status", "next")
-        .groupBy("crawl_id", "page_no")
-        .agg(F.bool_or(page_failed()).alias("_failed"), F.bool_or(page_is_last()).alias("_last"))
-    )
-    # The first stopping page and whether it failed, as one hash-aggregatable
-    # number: 2 * page_no, plus 1 when the page only ended the crawl.
-    stop_code = F.when(
-        F.col("_failed") | F.col("_last"),
-        F.col("page_no").cast("long") * 2 + F.when(F.col("_failed"), 0).otherwise(1),
-    )
-    per_crawl = per_page.groupBy("crawl_id").agg(
+    # The first stopping page and whether it failed, as one number: 2 * page_no,
+    # plus 1 when the page only ended the crawl.
+    page_no = F.col("page_no").cast("long")
+    stop_code = F.when(page_failed(), page_no * 2).when(page_is_last(), page_no * 2 + 1)
+    cap = F.lit(max_pages)
+    per_crawl = pages.groupBy("crawl_id").agg(
         F.min(stop_code).alias("_stop"),
         F.max("page_no").alias("_max_page"),
+        F.collect_set(F.when(F.col("page_no") <= cap, F.col("page_no"))).alias("_pages"),
     ).select(
         "crawl_id",
         F.floor(F.col("_stop") / 2).cast("int").alias("stop_page"),
         (F.col("_stop") % 2 == 0).alias("_stop_failed"),
-        "_max_page",
-    )
-    cap = F.lit(max_pages)
-    keep_upto = F.least(
-        F.coalesce(F.when(F.col("_stop_failed"), F.col("stop_page") - 1).otherwise(F.col("stop_page")), cap),
-        cap,
-    )
-    kept = (
-        per_page.join(per_crawl.select("crawl_id", keep_upto.alias("_keep_upto")), "crawl_id")
-        .where(F.col("page_no") <= F.col("_keep_upto"))
-        .groupBy("crawl_id")
-        .agg(F.count("*").alias("_kept"))
+        "_max_page", "_pages",
     )
+    keep_upto = F.coalesce(F.when(F.col("_stop_failed"), F.col("stop_page") - 1).otherwise(F.col("stop_page")), cap)
+    kept = F.size(F.filter("_pages", lambda p: p <= keep_upto))
     reason = (
         F.when((F.col("stop_page").isNull() | (F.col("stop_page") > cap)) & (F.col("_max_page") >= cap), "cap")
         .when(F.col("stop_page").isNull(), "truncated")
         .when(F.col("_stop_failed"), "failed")
         .otherwise("last_page")
     )
-    return per_crawl.join(kept, "crawl_id", "left").select(
+    return per_crawl.select(
         "crawl_id",
-        F.coalesce("_kept", F.lit(0)).cast("int").alias("pages_kept"),
+        kept.cast("int").alias("pages_kept"),
         F.col("stop_page").cast("int").alias("stop_page"),
         reason.alias("stop_reason"),
     )

@@ -3,13 +3,10 @@
 ``with_position`` numbers rows 1..n in a total order given as ``(column,
 ascending)`` pairs; nulls sort last in both directions.
 
-Inputs of at most ``rows_per_bucket`` rows (checked by a count) are numbered
-with a single window.  Larger inputs are range-partitioned on the order into
-about ``n / rows_per_bucket`` ranges; Spark's range partitioner samples split
-points and places each row by binary search.  The range of every row is then
-pinned by a reliable checkpoint, so recomputation after an executor loss can
-never move a row to another range.  Each range is numbered by its own window,
-and the ranges' offsets (one small row per range) are broadcast back.
+The rows are range-partitioned on the order: Spark samples split points and
+places each row by binary search.  A reliable checkpoint pins every row's range, so
+that recomputation after an executor loss cannot move it.  Each range is numbered
+by its own window and shifted by the sizes of the ranges before it.
 
 The order should be total (end with the table's key) so that ties cannot pile
 up in one range.
@@ -17,7 +14,6 @@ up in one range.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tallyline.session import shared_root
 
-ROWS_PER_BUCKET = 2_000_000
 INT32_MAX = 2**31 - 1
 
 
@@ -33,38 +28,24 @@ def _row_order(order: Sequence[tuple[str, bool]]) -> list[Column]:
     return [F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_last() for n, asc in order]
 
 
-def with_position(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "position",
-                  rows_per_bucket: int = ROWS_PER_BUCKET, count: int | None = None) -> DataFrame:
-    """``df`` plus ``name``, the 1-based position in ``order`` (INT while it fits).
+def with_position(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "position", kind: str = "int") -> DataFrame:
+    """``df`` plus ``name``, the 1-based position in ``order``, as ``kind`` (``int`` or ``long``).
 
-    ``count`` is the row count of ``df`` when the caller already knows it.
+    An ``int`` position that does not fit in 32 bits fails the job.
     """
-    n = df.count() if count is None else count
-    position_type = "int" if n <= INT32_MAX else "long"
     row_order = _row_order(order)
-    if n <= rows_per_bucket:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*row_order)).cast(position_type))
-
     shared_root(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(math.ceil(n / rows_per_bucket), *row_order)
-        .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    offsets = (
-        ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
-    )
-    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*row_order)))
+    ranged = df.repartitionByRange(*row_order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(  # one row per range
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(*row_order))
+    position = F.col("_shift") + F.col("_local")
+    if kind == "int":
+        position = F.when(position <= INT32_MAX, position).otherwise(
+            F.raise_error(F.lit(f"{name} does not fit in 32 bits")).cast("long"))
     return (
-        numbered.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(position_type))
-        .drop("_bucket", "_offset", "_local")
+        ranged.withColumn("_local", local).join(shifts, "_range")
+        .withColumn(name, position.cast(kind))
+        .drop("_range", "_shift", "_local")
     )

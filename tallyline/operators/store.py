@@ -98,21 +98,16 @@ def fold_store_rows(rows: DataFrame) -> DataFrame:
 def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
     """Canonical ``base`` rows (unique per key) with canonical ``patches`` folded in.
 
-    The writes are folded to one row per key and left-joined to the base, so
-    each base row merges with its key's writes field by field (the higher
-    ``seq`` wins) in a single projection; when the writes are few, adaptive
-    execution broadcasts them and the base is only scanned.  Keys the base
-    lacks are the folded writes whose key matched no base row; the matched
-    keys come out of the same join, so finding them needs no second look at
-    the base's keys.
+    The writes are folded to one row per key and joined to the base in one full
+    outer join, so each side is read and shuffled once.  Each base row merges
+    with its key's writes field by field (the higher ``seq`` wins), and keys
+    the base lacks are inserted.
     """
-    folded = fold_store_rows(patches)
-    writes = folded.select(
+    writes = fold_store_rows(patches).select(
         *KEY,
         *[F.col(c).alias(f"_w{c}") for c in (*MEASURES, "deaths_seq", "confirmed_seq", "_present")],
-        F.lit(True).alias("_hit"),
     )
-    joined = base.join(writes, on=list(KEY), how="left")
+    joined = base.join(writes, on=list(KEY), how="full")
     merged = []
     for m in MEASURES:
         new_seq, old_seq = F.col(f"_w{m}_seq"), F.col(f"{m}_seq")
@@ -123,12 +118,9 @@ def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
         f: _has(f) | F.coalesce(F.array_contains("_w_present", f), F.lit(False))
         for f in ("state", "date")
     }
-    updated = joined.select(
+    return joined.select(
         *KEY, *merged, has["state"].alias("_has_state"), has["date"].alias("_has_date"),
     ).select(*KEY, *MEASURES, _present_names(), "deaths_seq", "confirmed_seq")
-    matched = joined.where(F.col("_hit")).select(*KEY)
-    inserted = folded.join(matched, on=list(KEY), how="left_anti")
-    return updated.unionByName(inserted.select(*STORE_COLUMNS))
 
 
 def public_view(rows: DataFrame) -> DataFrame:
@@ -141,14 +133,18 @@ def upsert_merge(target: DataFrame, patches: DataFrame) -> DataFrame:
     return apply_patches(stored_rows(target), patches)
 
 
-def merge_actions(target: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per key touched by valid messages: ``update`` when the target has it, else ``insert``.
+def touched_keys(valid: DataFrame) -> DataFrame:
+    """The keys of valid messages, with the number of ``messages`` for each."""
+    return valid.groupBy(*KEY).agg(F.count("*").alias("messages"))
+
+
+def merge_actions(target: DataFrame, touched: DataFrame) -> DataFrame:
+    """Per key in ``touched``: ``update`` when the target has it, else ``insert``.
 
     Only target keys that a message touches are looked at: the target is
     semi-joined with the touched keys (broadcast when they are few), so the
     whole target is never shuffled.
     """
-    touched = valid.groupBy(*KEY).agg(F.count("*").alias("messages"))
     existing = (
         target.select(*KEY)
         .join(touched.select(*KEY), on=list(KEY), how="left_semi")

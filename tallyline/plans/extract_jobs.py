@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.operators.pages import (
+    ARRIVAL_FIELDS,
     MAX_PAGES,
     RECORD_FIELDS,
     crawl_outcomes as outcomes_of,
@@ -28,7 +29,8 @@ from tallyline.sources.tables import API_PAGES, CASE_REPORTS, read_table
 log = logging.getLogger(__name__)
 
 RECORD_NAMES = tuple(n for n, _ in RECORD_FIELDS)
-EXTRACT_COLUMNS = {"line_no": T.LongType(), **dict(RECORD_FIELDS)}
+ARRIVAL_COLUMNS = tuple(n for n, _ in ARRIVAL_FIELDS)
+EXTRACT_COLUMNS = {**dict(ARRIVAL_FIELDS), **dict(RECORD_FIELDS)}
 # The flat extract's columns as text, the way a CSV extract holds them.
 REPORT_TEXT_COLUMNS = {
     "line_no": T.LongType(),
@@ -43,41 +45,35 @@ REPORT_TEXT_COLUMNS = {
 }
 
 
-def _kept_records(pages: DataFrame, max_pages: int) -> tuple[DataFrame, list[str]]:
-    keep = ["crawl_id", "page_no"] + (["fetched_at"] if "fetched_at" in pages.columns else [])
-    return records_of(cutoff(pages, max_pages), keep=tuple(keep), item="item"), keep
+def arrived_records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Records of the kept pages, each with the crawl, page, fetch time and place it came from.
 
-
-def _numbered(records: DataFrame, keep: list[str], count: int | None = None) -> DataFrame:
-    # Copies of one page tie on crawl, page, fetch time and item; the record
-    # fields break those ties, so numbering is the same on every recomputation.
-    order = [(c, True) for c in (*keep, "item", *RECORD_NAMES)]
-    ordered = with_position(records, order, name="line_no", count=count)
-    return ordered.select(F.col("line_no").cast("long"), *RECORD_NAMES)
+    Sorting by these columns gives extract order: a page saved twice adds its
+    records again, later.  Fetch times are text that sorts by time.
+    """
+    fetched = F.col("fetched_at").cast("string") if "fetched_at" in pages.columns else F.lit(None).cast("string")
+    kept = cutoff(pages, max_pages).withColumn("fetched_at", fetched)
+    return records_of(kept, keep=("crawl_id", "page_no", "fetched_at"), item="item")
 
 
 def extract_records(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Records of the kept pages with ``line_no``, their 1-based place in extract order.
 
-    Extract order is crawl, page, fetch time (a page saved twice adds its
-    records again, later) and position in ``results``.
+    Copies of one page tie on all that orders them; the record fields break
+    those ties, so numbering is the same on every recomputation.
     """
-    return _numbered(*_kept_records(pages, max_pages))
+    order = [(c, True) for c in (*ARRIVAL_COLUMNS, *RECORD_NAMES)]
+    return with_position(arrived_records(pages, max_pages), order, name="line_no", kind="long").select("line_no", *RECORD_NAMES)
 
 
 def extract_crawl_to_csv(pages: DataFrame, csv_dir: str, max_pages: int = MAX_PAGES) -> CsvWrite:
     """Extractor job: keep each crawl's pages, flatten their records and save them as a CSV extract.
 
-    Writes nothing, leaving an older extract in place, when no record is kept.
-    The kept records are counted once, before numbering; the count decides
-    both whether to write and how to number.
+    Every task writes its own records, unsorted; the columns that say where a
+    record came from keep their order.  Writes nothing, leaving an older extract
+    in place, when no record is kept.
     """
-    records, keep = _kept_records(pages, max_pages)
-    kept = records.count()
-    if kept == 0:
-        result = CsvWrite(written=False, rows=0)
-    else:
-        result = sink_csv(_numbered(records, keep, count=kept), csv_dir, check_empty=False)
+    result = sink_csv(arrived_records(pages, max_pages), csv_dir)
     if result.written:
         log.info("saved %d records to %s", result.rows, csv_dir)
     else:

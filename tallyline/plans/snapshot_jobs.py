@@ -15,11 +15,12 @@ from tallyline.operators.latest import latest_rows
 from tallyline.operators.latest import max_per_key as max_of_key
 from tallyline.operators.levels import child_level_rows, parent_level_rows as parent_rows
 from tallyline.operators.levels import project_columns as project
-from tallyline.operators.pages import MAX_PAGES, page_cutoff, page_records
+from tallyline.operators.pages import ARRIVAL_FIELDS, MAX_PAGES, page_cutoff, page_records
+from tallyline.operators.ranking import with_position
 from tallyline.plans import sql_parts as sql
 from tallyline.session import work_dir
 from tallyline.sources.tables import API_PAGES, CASE_REPORTS, read_table
-from tallyline.sources.topic import publish, read_topic
+from tallyline.sources.topic import highest_seq, publish, read_topic
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +62,30 @@ def snapshot_messages(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def arrived_snapshot(extract: DataFrame) -> DataFrame:
+    """The latest snapshot of an extract without line numbers.
+
+    Only the rows that survive are numbered (``seq``), in the order in which
+    their records arrived; the record's text breaks ties between copies.
+    """
+    arrival = [n for n, _ in ARRIVAL_FIELDS]
+    lines = parent_rows(extract).select(
+        *arrival, "state", strict_date("date").alias("date"), F.col("deaths").alias("_deaths"), F.col("confirmed").alias("_confirmed"))
+    order = [(c, True) for c in (*arrival, "state", "date", "_deaths", "_confirmed")]
+    latest = with_position(latest_rows(lines, keys=("state",), order="date"), order, name="seq", kind="long")
+    return latest.select("seq", "state", *_typed_counts(), "date")
+
+
 def publish_latest_snapshot(extract: DataFrame, topic_dir: str) -> int:
-    """Producer job: publish the latest region-level snapshot of ``extract`` to the topic."""
-    published = publish(snapshot_messages(latest_snapshot(extract)), topic_dir)
+    """Producer job: publish the latest region-level snapshot of ``extract`` to the topic.
+
+    Messages get a ``seq`` above all that the topic holds, so what is published
+    last wins in the store; on a new topic ``seq`` is the line number.
+    """
+    snapshot = latest_snapshot(extract) if "line_no" in extract.columns else arrived_snapshot(extract)
+    after = highest_seq(extract.sparkSession, topic_dir)
+    messages = snapshot_messages(snapshot).withColumn("seq", F.col("seq") + F.lit(after))
+    published = publish(messages, topic_dir)
     log.info("published %d snapshot messages to %s", published, topic_dir)
     return published
 

@@ -11,14 +11,13 @@ from tallyline.operators.latest import latest_rows
 from tallyline.operators.store import (
     FIELD_NAMES,
     field_presence,
-    fold_store_rows,
     merge_actions,
     message_patches,
     public_view,
     store_scan as scan_of,
+    touched_keys,
     upsert_merge as merge_into,
 )
-from tallyline.operators.parallel import spread_for_cpu
 from tallyline.plans import sql_parts as sql
 from tallyline.plans.snapshot_jobs import latest_snapshot
 from tallyline.session import shared_root, work_dir
@@ -59,30 +58,19 @@ def store_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_of(classify_messages(spread_for_cpu(read_table(spark, tables_dir, TOPIC_MESSAGES))))
-
-
-def staged_patches(valid: DataFrame) -> DataFrame:
-    """Valid messages folded to one write per key and staged with a reliable checkpoint.
-
-    The merge reads the writes twice (for the touched keys and for the fold);
-    staging them decodes every message once and cuts the lineage.
-    """
-    shared_root(valid.sparkSession)
-    return fold_store_rows(message_patches(valid)).checkpoint(eager=True)
+    return valid_of(classify_messages(read_table(spark, tables_dir, TOPIC_MESSAGES)))
 
 
 def upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All topic messages merged into ``case_store`` in one batch."""
-    patches = staged_patches(_valid_messages(spark, tables_dir))
-    return public_view(merge_into(_store(spark, tables_dir), patches))
+    return public_view(merge_into(_store(spark, tables_dir), message_patches(_valid_messages(spark, tables_dir))))
 
 
 def upsert_merge_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dry run of the merge; the keys of valid messages are staged so each message is decoded once."""
+    """Dry run of the merge; the touched keys are staged, so each message is decoded once."""
     shared_root(spark)
-    keys = _valid_messages(spark, tables_dir).select("state", "date").checkpoint(eager=True)
-    return merge_actions(_store(spark, tables_dir), keys)
+    touched = touched_keys(_valid_messages(spark, tables_dir)).checkpoint(eager=True)
+    return merge_actions(_store(spark, tables_dir), touched)
 
 
 def snapshot_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streaming jobs: the consumer and its views, run to completion over the topic.
 
-Each job publishes ``topic_messages`` into a fresh topic folder (what the
-producer does), then consumes it with a Structured Streaming query bounded by
-``availableNow`` and a checkpoint, and returns what the stream wrote.
+Each job reads ``topic_messages`` where it lies, with a Structured Streaming query
+bounded by ``availableNow`` and a checkpoint, and returns what the stream wrote.
+Jobs about several batches publish the messages to a topic of several files first,
+as a producer would.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.store_jobs import STORE_OUTPUT
 from tallyline.session import work_dir
-from tallyline.sources.store import compact_store, read_compaction, read_store, store_at
-from tallyline.sources.tables import CASE_STORE, TOPIC_MESSAGES, read_table, table_path
+from tallyline.sources.store import StoreLocation, compact_store, read_compaction, read_store, store_at
+from tallyline.sources.tables import CASE_STORE, TOPIC_MESSAGES, read_table, table_path, table_pattern
 from tallyline.sources.topic import publish, topic_stream
 from tallyline.streaming.consumer import run_consumer
 from tallyline.streaming.latest_view import read_view
@@ -24,61 +25,59 @@ from tallyline.streaming.outcomes import (
 )
 
 
-def _published_topic(spark: SparkSession, tables_dir: str, label: str, files: int | None = None) -> tuple[str, str]:
-    work = work_dir(spark, label)
-    publish(read_table(spark, tables_dir, TOPIC_MESSAGES), f"{work}/topic", files=files)
-    return work, f"{work}/topic"
+def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topic_stream(spark, table_pattern(tables_dir, TOPIC_MESSAGES))
 
 
-def ingest_into_store(spark: SparkSession, tables_dir: str, label: str, files: int | None = None,
-                      max_files_per_trigger: int | None = None, view: bool = False):
-    """Consume the published topic onto ``case_store``; returns the store location and work folder.
+def ingest_into_store(stream: DataFrame, tables_dir: str, work: str, view: bool = False) -> StoreLocation:
+    """Consume ``stream`` onto ``case_store``; returns the store, kept under ``work``.
 
     With ``view``, the consumer also keeps the latest record per state in ``<work>/latest``.
     """
-    work, topic_dir = _published_topic(spark, tables_dir, label, files)
     store = store_at(f"{work}/store", base=table_path(tables_dir, CASE_STORE))
-    run_consumer(topic_stream(spark, topic_dir, max_files_per_trigger), store,
-                 checkpoint=f"{work}/checkpoints/consumer", rejects_dir=f"{work}/rejects",
+    run_consumer(stream, store, checkpoint=f"{work}/checkpoints/consumer", rejects_dir=f"{work}/rejects",
                  view_dir=f"{work}/latest" if view else None)
-    return store, work
+    return store
+
+
+def _in_batches(spark: SparkSession, tables_dir: str, work: str, files: int) -> DataFrame:
+    publish(read_table(spark, tables_dir, TOPIC_MESSAGES), f"{work}/topic", files=files)
+    return topic_stream(spark, f"{work}/topic", max_files_per_trigger=1)
 
 
 def stream_ingest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store, _ = ingest_into_store(spark, tables_dir, "ingest")
+    store = ingest_into_store(_topic(spark, tables_dir), tables_dir, work_dir(spark, "ingest"))
     return read_store(spark, store).select(*STORE_OUTPUT)
 
 
 def stream_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer's latest-record view after the topic is drained, in several batches."""
-    _, work = ingest_into_store(spark, tables_dir, "latest-per-state", files=2, max_files_per_trigger=1, view=True)
+    work = work_dir(spark, "latest-per-state")
+    ingest_into_store(_in_batches(spark, tables_dir, work, files=2), tables_dir, work, view=True)
     return read_view(spark, f"{work}/latest")
 
 
 def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a batch-wise store from several topic files, then compact it into one table."""
-    store, _ = ingest_into_store(spark, tables_dir, "compaction", files=4, max_files_per_trigger=1)
-    after = compact_store(spark, store)
-    return read_compaction(spark, store, after).select(*STORE_OUTPUT)
+    work = work_dir(spark, "compaction")
+    store = ingest_into_store(_in_batches(spark, tables_dir, work, files=4), tables_dir, work)
+    return read_compaction(spark, store, compact_store(spark, store)).select(*STORE_OUTPUT)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, topic_dir = _published_topic(spark, tables_dir, "rejects")
-    rejects_dir = f"{work}/rejects"
-    start_rejects_stream(topic_stream(spark, topic_dir), rejects_dir, f"{work}/checkpoints/rejects").awaitTermination()
-    return spark.read.parquet(rejects_dir).select("seq", "value", "reason")
+    work = work_dir(spark, "rejects")
+    start_rejects_stream(_topic(spark, tables_dir), f"{work}/rejects", f"{work}/checkpoints/rejects").awaitTermination()
+    return spark.read.parquet(f"{work}/rejects").select("seq", "value", "reason")
 
 
 def stream_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work, topic_dir = _published_topic(spark, tables_dir, "outcome-counts")
-    counts_dir = f"{work}/counts"
-    start_outcome_counts(topic_stream(spark, topic_dir), counts_dir, f"{work}/checkpoints/counts").awaitTermination()
-    return read_outcome_counts(spark, counts_dir)
+    work = work_dir(spark, "outcome-counts")
+    start_outcome_counts(_topic(spark, tables_dir), f"{work}/counts", f"{work}/checkpoints/counts").awaitTermination()
+    return read_outcome_counts(spark, f"{work}/counts")
 
 
 def message_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message read from the topic as a stream, from the earliest one."""
-    work, topic_dir = _published_topic(spark, tables_dir, "message-source")
-    out_dir = f"{work}/messages"
-    start_topic_copy(topic_stream(spark, topic_dir), out_dir, f"{work}/checkpoints/source").awaitTermination()
-    return spark.read.parquet(out_dir).select("seq", "key", "value")
+    work = work_dir(spark, "message-source")
+    start_topic_copy(_topic(spark, tables_dir), f"{work}/messages", f"{work}/checkpoints/source").awaitTermination()
+    return spark.read.parquet(f"{work}/messages").select("seq", "key", "value")

@@ -4,7 +4,8 @@ Values round-trip exactly: fields are quoted when needed and embedded quotes
 are doubled, leading and trailing spaces are kept, and line breaks inside
 values survive because the reader parses multi-line records.  Null and empty
 text both come back null.  Every column is read as text and bound by header
-name, so the column order of the files does not matter; callers cast by name.
+name; callers cast by name.  All files of a folder must have the same header: one
+with other names or another order fails the read.
 
 Multi-line parsing reads each file in one task, so writers keep files at a
 bounded size (one per partition) to keep the scan parallel.
@@ -26,7 +27,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST"}
+# Without enforceSchema, a file whose header differs from the others' fails instead of swapping columns.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 @dataclass(frozen=True)

@@ -2,28 +2,30 @@
 
 ::
 
-    <base>                                the table the store started from (optional)
-    <root>/deltas/batch_id=N/             the folded writes of batch N
-    <root>/compacted/after_batch=N/data/  the whole store after batch N
-    <root>/compacted/after_batch=N/done/  written once ``data`` is complete
-
-A streaming batch writes only its own folded writes, overwriting its
-``batch_id`` folder, so a replayed batch replaces rather than repeats itself
-and no batch rewrites the store.  Reading takes the latest finished
-compaction (or the base) and applies the batch writes after it with the
-field-level merge.  Compaction folds everything up to the newest batch into a
-new folder while the consumer keeps writing; readers switch to it only once
-its ``done`` marker exists, so the batch-wise store stays readable until the
-new table is complete.
+    <base>                                     the table the store started from (optional)
+    <root>/deltas/consumer=C/batch_id=N/       the folded writes of batch N of consumer C
+    <root>/compacted/version=V/data/           the whole store when compaction V was taken
+    <root>/compacted/version=V/done/           the batches it holds; written once ``data`` is complete
+
+A consumer is one streaming checkpoint: batch numbers start again at 0 with a new
+checkpoint, so each has a folder of its own.  A streaming batch writes only its
+own folded writes, overwriting its folder, so a replayed batch replaces rather
+than repeats itself and no batch rewrites the store.  Reading takes the latest
+finished compaction (or the base) and applies the batches it does not hold with
+the field-level merge.  Compaction folds all batches so far into a new folder
+while consumers keep writing; readers switch to it only once its ``done`` table
+exists.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +47,11 @@ STORE_SCHEMA = T.StructType([
     T.StructField("deaths_seq", T.LongType()),
     T.StructField("confirmed_seq", T.LongType()),
 ])
-DELTA_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-_MARKER_SCHEMA = "after_batch long"
-_AFTER_IN_PATH = re.compile(r"/after_batch=(-?[0-9]+)/done/")
-_BATCH_IN_PATH = re.compile(r"/batch_id=(-?[0-9]+)/")
+DELTA_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("consumer", T.StringType()), T.StructField("batch_id", T.LongType())])
+HELD_SCHEMA = "consumer string, batch_id long"
+DEFAULT_CONSUMER = "main"
+_VERSION_IN_PATH = re.compile(r"/version=([0-9]+)/done/")
+_BATCH_IN_PATH = re.compile(r"/consumer=([^/]+)/batch_id=(-?[0-9]+)/")
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ def store_at(root: str, base: str | None = None) -> StoreLocation:
     return StoreLocation(root=root.rstrip("/"), base=base)
 
 
-def write_batch(rows: DataFrame, store: StoreLocation, batch_id: int) -> None:
-    """Write (or replace) the folded writes of one batch."""
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store.deltas}/batch_id={batch_id}")
+def write_batch(rows: DataFrame, store: StoreLocation, batch_id: int, consumer: str = DEFAULT_CONSUMER) -> None:
+    """Write (or replace) the folded writes of one batch of ``consumer``."""
+    rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store.deltas}/consumer={consumer}/batch_id={batch_id}")
 
 
 def _listed(spark: SparkSession, path: str, schema) -> list[str]:
@@ -85,37 +88,43 @@ def _listed(spark: SparkSession, path: str, schema) -> list[str]:
         raise
 
 
-def _ids(files: list[str], pattern: re.Pattern) -> set[int]:
-    return {int(m.group(1)) for f in files if (m := pattern.search(f))}
+def latest_compaction(spark: SparkSession, store: StoreLocation) -> int | None:
+    """The version of the latest finished compaction, if any."""
+    files = _listed(spark, store.compacted, HELD_SCHEMA)
+    return max((int(m.group(1)) for f in files if (m := _VERSION_IN_PATH.search(f))), default=None)
 
 
-def latest_compaction(spark: SparkSession, store: StoreLocation) -> int | None:
-    """The batch after which the latest finished compaction was taken, if any."""
-    done = _ids(_listed(spark, store.compacted, _MARKER_SCHEMA), _AFTER_IN_PATH)
-    return max(done) if done else None
-
-
-def _read_deltas(spark: SparkSession, store: StoreLocation, after: int | None,
-                 upto: int | None) -> DataFrame | None:
-    if not _listed(spark, store.deltas, DELTA_SCHEMA):
-        return None
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(store.deltas)
-    if after is not None:
-        deltas = deltas.where(F.col("batch_id") > after)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    return deltas.select(*STORE_COLUMNS)
-
-
-def read_store_rows(spark: SparkSession, store: StoreLocation, upto: int | None = None) -> DataFrame:
-    """Canonical store rows (with per-field ``seq``), one per key, after batch ``upto`` (default: all)."""
-    after = latest_compaction(spark, store)
-    if after is not None and (upto is None or after <= upto):
-        base = spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/after_batch={after}/data")
-    else:
-        after = None
-        base = stored_rows(spark.read.parquet(store.base)) if store.base else None
-    deltas = _read_deltas(spark, store, after, upto)
+def _held(spark: SparkSession, store: StoreLocation, version: int) -> dict[str, int]:
+    """The last batch of each consumer in a compaction: one row per checkpoint ever used."""
+    done = spark.read.schema(HELD_SCHEMA).parquet(f"{store.compacted}/version={version}/done")
+    return {r["consumer"]: r["batch_id"] for r in done.collect()}
+
+
+def _up_to(last: dict[str, int]) -> Column:
+    parts = [(F.col("consumer") == c) & (F.col("batch_id") <= n) for c, n in last.items()]
+    return functools.reduce(operator.or_, parts, F.lit(False))
+
+
+def read_store_rows(spark: SparkSession, store: StoreLocation, last: dict[str, int] | None = None) -> DataFrame:
+    """Canonical store rows (with per-field ``seq``), one per key.
+
+    ``last`` limits the batches to each consumer's up to the given one; it must
+    cover all that the latest compaction holds.
+    """
+    version = latest_compaction(spark, store)
+    base = None
+    if version is not None:
+        base = spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/version={version}/data")
+    elif store.base:
+        base = stored_rows(spark.read.parquet(store.base))
+    deltas = None
+    if _listed(spark, store.deltas, DELTA_SCHEMA):
+        deltas = spark.read.schema(DELTA_SCHEMA).parquet(store.deltas)
+        if version is not None:
+            deltas = deltas.where(~_up_to(_held(spark, store, version)))
+        if last is not None:
+            deltas = deltas.where(_up_to(last))
+        deltas = deltas.select(*STORE_COLUMNS)
     if base is None and deltas is None:
         return spark.createDataFrame([], STORE_SCHEMA)
     if deltas is None:
@@ -131,24 +140,32 @@ def read_store(spark: SparkSession, store: StoreLocation) -> DataFrame:
 
 
 def compact_store(spark: SparkSession, store: StoreLocation) -> int | None:
-    """Fold the store up to its newest batch into a new compaction; returns that batch.
+    """Fold the store with all batches so far into a new compaction; returns its version, from 1.
 
     Nothing is rewritten or removed: the compaction goes to a new folder, and
-    readers use it once its ``done`` marker is written.  The consumer may keep
+    readers use it once its ``done`` table is written.  Consumers may keep
     writing batches meanwhile; they are applied on top.  Returns ``None`` when
     there is nothing new to compact.
     """
-    batches = _ids(_listed(spark, store.deltas, DELTA_SCHEMA), _BATCH_IN_PATH)
-    upto = max(batches) if batches else -1
+    last: dict[str, int] = {}
+    for file in _listed(spark, store.deltas, DELTA_SCHEMA):
+        if m := _BATCH_IN_PATH.search(file):
+            last[m.group(1)] = max(int(m.group(2)), last.get(m.group(1), -1))
     latest = latest_compaction(spark, store)
-    if latest is not None and latest >= upto:
-        return None
-    target = f"{store.compacted}/after_batch={upto}"
-    read_store_rows(spark, store, upto=upto).write.mode("overwrite").parquet(f"{target}/data")
-    spark.createDataFrame([(upto,)], _MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/done")
-    return upto
-
-
-def read_compaction(spark: SparkSession, store: StoreLocation, after_batch: int) -> DataFrame:
+    if latest is not None:
+        held = _held(spark, store, latest)
+        if all(held.get(c, -1) >= n for c, n in last.items()):
+            return None
+        last = {c: max(last.get(c, -1), held.get(c, -1)) for c in {*last, *held}}
+    version = (latest or 0) + 1
+    target = f"{store.compacted}/version={version}"
+    read_store_rows(spark, store, last).write.mode("overwrite").parquet(f"{target}/data")
+    # A store without batches still gets a row, so that the table has a file.
+    held_rows = list(last.items()) or [(DEFAULT_CONSUMER, -1)]
+    spark.createDataFrame(held_rows, HELD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/done")
+    return version
+
+
+def read_compaction(spark: SparkSession, store: StoreLocation, version: int) -> DataFrame:
     """The public rows of one finished compaction."""
-    return public_view(spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/after_batch={after_batch}/data"))
+    return public_view(spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/version={version}/data"))

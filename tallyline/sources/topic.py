@@ -7,11 +7,9 @@ the folder as a Structured Streaming file source, which records the files it
 has read in its checkpoint and starts from the earliest file.  Within a
 publish, files are sorted by ``seq``.
 
-A trigger without a file limit takes every publish that arrived since the
-last one, so batches follow publish order and hence ``seq`` order.  A file
-limit (``max_files_per_trigger``) bounds batch size but may split a publish
-across batches in any order; the store upsert does not depend on batch order,
-so it stays exact either way.
+Batches are bounded by bytes, in whole files.  A publish larger than that may be
+split across batches in any order; the store upsert does not depend on batch
+order, so it stays exact either way.
 
 A Kafka topic can stand in for the folder (``publish_kafka``,
 ``kafka_stream``); the rest of the jobs only see the ``seq, key, value``
@@ -20,7 +18,8 @@ columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +29,9 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
 ])
+BATCH_BYTES = str(2**30)
+# Messages without a key are dealt into so many parts when published by key.
+KEYLESS_PARTS = 1024
 
 
 def publish(messages: DataFrame, topic_dir: str, files: int | None = None) -> int:
@@ -54,20 +56,35 @@ def read_topic(spark: SparkSession, topic_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(topic_dir)
 
 
+def highest_seq(spark: SparkSession, topic_dir: str) -> int:
+    """The ``seq`` of the topic's latest message; 0 for a topic without messages."""
+    try:
+        return read_topic(spark, topic_dir).agg(F.max("seq")).first()[0] or 0
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return 0
+        raise
+
+
 def topic_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as an unbounded stream, from its earliest message."""
+    """The topic as an unbounded stream, from its earliest message, in bounded batches."""
     reader = spark.readStream.schema(TOPIC_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(topic_dir)
 
 
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Publish ``key, value`` to a Kafka topic, partitioned by key and sorted by ``seq``.
+    """Publish ``key, value`` to a Kafka topic; the messages of a key are sent in ``seq`` order.
 
-    Needs the Spark Kafka connector on the classpath.
+    Messages without a key have no order to keep and are spread out.  Needs the
+    Spark Kafka connector on the classpath.
     """
-    (messages.repartition("key").sortWithinPartitions("seq")
+    dealt = F.pmod("seq", F.lit(KEYLESS_PARTS)).cast("string")
+    keyed = F.coalesce(F.concat(F.lit("key "), F.col("key").cast("string")), dealt)
+    (messages.repartition(keyed).sortWithinPartitions("seq")
      .select(F.col("key").cast("string"), F.col("value").cast("string"))
      .write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -75,11 +92,17 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> No
      .save())
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """A Kafka topic as a stream from its earliest offset, shaped like the topic folder.
+def broker_order(timestamp: Column, offset: Column) -> Column:
+    """A ``seq`` for messages of several Kafka partitions: by arrival time, then by offset.
 
-    ``seq`` is the offset, which orders messages within a Kafka partition.
+    Offsets of different partitions cannot be compared, so the time in
+    milliseconds leads and the last 20 bits of the offset follow.
     """
+    return F.shiftleft(F.unix_millis(timestamp), 20) + offset.bitwiseAND(F.lit((1 << 20) - 1))
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """A Kafka topic as a stream from its earliest offset, shaped like the topic folder."""
     return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -87,7 +110,7 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
         .option("startingOffsets", "earliest")
         .load()
         .select(
-            F.col("offset").alias("seq"),
+            broker_order(F.col("timestamp"), F.col("offset")).alias("seq"),
             F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"),
             F.col("timestamp").alias("published_at"),

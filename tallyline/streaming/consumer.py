@@ -1,13 +1,14 @@
 """The consumer: validate each message, quarantine rejects, upsert the rest.
 
-Each micro-batch is decoded once (and kept for its two writes), its rejects
-are written to ``<rejects>/batch_id=N`` and its valid messages, folded to one
-row per key, to the store's ``batch_id=N`` folder.  Both writes replace the
-folder of their batch, so when a restart re-runs the last uncommitted batch the
-store and the rejects end up as if it ran once.  The checkpoint records which
-topic files each batch read, so a restart resumes after the last committed
-batch.  Bad messages never stop the stream.  Optionally the consumer also
-keeps a view of each state's latest record (``streaming.latest_view``).
+Each micro-batch is decoded once (and kept for its two writes).  Its rejects and
+its valid messages, folded to one row per key, go to folders named after the
+checkpoint and the batch (``consumer=C/batch_id=N``).  Both writes replace
+their folder, so when a restart re-runs the last uncommitted batch the store
+and the rejects end up as if it ran once.  The checkpoint records which topic
+files each batch read, so a restart resumes after the last committed batch; a new
+checkpoint writes beside the older ones.  Bad messages never stop the stream.
+Optionally the consumer also keeps a view of each state's latest record
+(``streaming.latest_view``).
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.messages import OUTCOME_VALID, classify_messages
-from tallyline.operators.parallel import spread_for_cpu
 from tallyline.operators.store import fold_store_rows, message_patches
-from tallyline.sources.store import StoreLocation, write_batch
-from tallyline.streaming.latest_view import init_view, update_view
+from tallyline.sources.store import DEFAULT_CONSUMER, StoreLocation, write_batch
+from tallyline.streaming.latest_view import claim_view, init_view, update_view
+
+# Spark sets this property, the same for every run on one checkpoint, while a batch is processed.
+QUERY_ID = "sql.streaming.queryId"
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
@@ -35,16 +38,22 @@ def valid_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == OUTCOME_VALID)
 
 
-def apply_message_batch(batch: DataFrame, batch_id: int, store: StoreLocation,
-                        rejects_dir: str | None = None, view_dir: str | None = None) -> None:
-    """Apply one batch of topic rows to the store (and the rejects table and latest view)."""
-    classified = classify_messages(spread_for_cpu(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+def apply_message_batch(batch: DataFrame, batch_id: int, store: StoreLocation, rejects_dir: str | None = None,
+                        view_dir: str | None = None, consumer: str | None = None) -> None:
+    """Apply one batch of topic rows to the store (and the rejects table and latest view).
+
+    ``consumer`` names the checkpoint the batch belongs to; within a stream it
+    is taken from the running query.
+    """
+    consumer = consumer or batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID) or DEFAULT_CONSUMER
+    classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rejects_dir:
-            rejects_of(classified).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+            rejects_of(classified).write.mode("overwrite").parquet(f"{rejects_dir}/consumer={consumer}/batch_id={batch_id}")
         folded = fold_store_rows(message_patches(valid_of(classified)))
-        write_batch(folded, store, batch_id)
+        write_batch(folded, store, batch_id, consumer)
         if view_dir:
+            claim_view(batch.sparkSession, view_dir, consumer)
             update_view(batch.sparkSession, folded, view_dir, batch_id)
     finally:
         classified.unpersist()
@@ -55,7 +64,8 @@ def start_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
                    processing_time: str | None = None, view_dir: str | None = None) -> StreamingQuery:
     """Start consuming ``stream`` into ``store``; bounded when ``available_now``.
 
-    With ``view_dir``, the latest record per state is kept there as batches arrive.
+    With ``view_dir``, the latest record per state is kept there as batches
+    arrive; a new checkpoint needs a new ``view_dir``.
     """
     if view_dir:
         init_view(stream.sparkSession, store, view_dir)
@@ -80,6 +90,6 @@ def run_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
 
 
 def read_rejects(spark, rejects_dir: str) -> DataFrame:
-    """All quarantined messages written by a consumer."""
-    return spark.read.schema("seq long, value string, reason string, batch_id long").parquet(
+    """All quarantined messages written by consumers."""
+    return spark.read.schema("seq long, value string, reason string, consumer string, batch_id long").parquet(
         rejects_dir).select("seq", "value", "reason")

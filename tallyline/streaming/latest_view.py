@@ -67,6 +67,17 @@ def init_view(spark: SparkSession, store: StoreLocation, view_dir: str) -> None:
         latest_by_day(read_store_rows(spark, store)).write.mode("overwrite").parquet(first)
 
 
+def claim_view(spark: SparkSession, view_dir: str, consumer: str) -> None:
+    """Tie the view to one checkpoint, whose batch numbers order its changes; refuse any other."""
+    path = f"{view_dir}/owner"
+    if not _exists(spark, path):
+        spark.createDataFrame([(consumer,)], "consumer string").coalesce(1).write.mode("overwrite").parquet(path)
+        return
+    owner = spark.read.schema("consumer string").parquet(path).first()
+    if owner is not None and owner["consumer"] != consumer:
+        raise ValueError(f"{view_dir} belongs to another checkpoint; a new one needs a view folder of its own")
+
+
 def _latest_snapshot_id(spark: SparkSession, view_dir: str, before: int | None) -> int:
     """The highest snapshot batch below ``before``, from the file listing (no job runs)."""
     files = spark.read.schema(DELTA_SCHEMA).parquet(f"{view_dir}/snapshots").inputFiles()

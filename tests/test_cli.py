@@ -51,7 +51,7 @@ def test_compact(spark, scratch, capsys):
     assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base"]) == 0
     assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base"]) == 0
     out = capsys.readouterr().out
-    assert "store compacted up to batch -1" in out and "nothing new to compact" in out
+    assert "store compacted, version 1" in out and "nothing new to compact" in out
     rows = read_store(spark, store_at(store_dir)).collect()
     assert [(r.state, r.deaths, r.confirmed) for r in rows] == [("SP", 1, 2)]
 

@@ -58,3 +58,12 @@ def test_absent_header_reads_null(spark, scratch):
     csv_sink(spark.createDataFrame(ROWS, SCHEMA).select("line_no"), f"{scratch}/x")
     back = csv_scan(spark, f"{scratch}/x", {"line_no": T.LongType(), "city": T.StringType()})
     assert back.where("city IS NOT NULL").count() == 0 and back.count() == 4
+
+
+def test_files_with_another_column_order_are_refused(spark, scratch):
+    import pytest
+
+    spark.createDataFrame([("1", "2")], "a string, b string").coalesce(1).write.option("header", "true").csv(f"{scratch}/x")
+    spark.createDataFrame([("3", "4")], "b string, a string").coalesce(1).write.mode("append").option("header", "true").csv(f"{scratch}/x")
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_scan(spark, f"{scratch}/x").collect()

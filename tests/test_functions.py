@@ -181,3 +181,24 @@ def test_classification_does_not_depend_on_ansi(spark, ansi):
 def test_decode_parses_each_body_once(spark):
     plan = classify_messages(_messages(spark)).where(F.col("outcome") == "valid")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(MapType") == 1
+
+
+def test_line_breaks_and_long_fractions_do_not_slip_through(spark):
+    dates = ["2021-01-01\n", "\n2021-01-01", "2021-01-01"]
+    rows = spark.createDataFrame([(d,) for d in dates], "d string").select(strict_date("d").alias("d")).collect()
+    assert [r.d is not None for r in rows] == [False, False, True]
+    counts = {"0.99999999999999999999999": 0, "2147483647.99999999999999999999": 2147483647, "-0.9": 0, "1.999e0": 1, "12345e-2": 123,
+              "-2147483648.5": -2147483648, "2147483648": None, "1e10": None, "0e99999999999": 0, "1e-99999999999": 0, "0.0012e4": 12, " +7.\n": 7}
+    got = spark.createDataFrame([(c,) for c in counts], "c string").select("c", text_to_int("c").alias("n")).collect()
+    assert {r.c: r.n for r in got} == counts
+
+
+def test_only_one_strict_json_object_is_a_message(spark):
+    good = '"date":"2021-01-01","deaths":1'
+    # Deliberately damaged bodies, made up for the test.
+    bad = ['{"state":"A",%s}{"state":"B"}' % good, '{"state":"A",%s} junk}' % good, '{"state":NaN,%s}' % good,
+           '{"state":"A",%s}],[{"b":2}' % good, '{"state":"A",%s},{"b":2}' % good, "[1]", "null"]
+    rows = [(k, b) for k, b in enumerate([*bad, '{"state":1.50,%s}' % good, ' {"state":"1.5",%s}\n' % good])]
+    got = {r.seq: r for r in decode_messages(spark.createDataFrame(rows, "seq long, value string")).collect()}
+    assert all(got[k].malformed for k in range(len(bad)))
+    assert got[len(bad)].state == "1.50" and got[len(bad) + 1].state == "1.5"

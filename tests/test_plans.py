@@ -14,8 +14,11 @@ def _plan(df) -> str:
 
 
 def _final_plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return _plan(df)
+    """The plan that ran, after adaptive execution."""
+    df.collect()
+    plan = _plan(df)
+    assert "isFinalPlan=true" in plan
+    return plan.split("== Initial Plan ==")[0]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +47,7 @@ def test_page_cutoff_moves_no_payload_through_a_shuffle(spark, tables):
 
 
 def test_threshold_filter_reaches_the_scan(spark, tables):
-    plan = _plan(report_jobs.threshold_report(spark, tables))
+    plan = _plan(report_jobs.above_threshold(spark, tables))
     assert "GreaterThan(deaths,5000)" in plan
 
 
@@ -59,9 +62,20 @@ def test_no_python_udfs(spark, tables, job):
         assert marker not in plan
 
 
-def test_store_merge_shuffles_only_touched_keys(spark, tables):
+def test_store_merge_shuffles_the_store_once(spark, tables):
     plan = _final_plan(store_jobs.upsert_merge(spark, tables))
-    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "FullOuter" in plan and plan.count("case_store.parquet") == 1
+
+
+def test_cap_reaches_the_payload_scan(spark, tables):
+    plan = _plan(extract_jobs.records_to_table(spark, tables))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "results" in line]
+    assert scans and all("LessThanOrEqual(page_no,40)" in line for line in scans)
+
+
+def test_crawl_outcomes_take_one_aggregate(spark, tables):
+    plan = _final_plan(extract_jobs.crawl_outcomes(spark, tables))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("FileScan") == 1
 
 
 def test_hot_key_is_collapsed_before_the_shuffle(spark, scratch):
@@ -81,11 +95,3 @@ def test_hot_key_is_collapsed_before_the_shuffle(spark, scratch):
     plan = _final_plan(result)
     assert "partial_max" in plan and "Window" not in plan
     assert result.where("state = 'HOT'").count() == 25
-
-
-def test_spreading_leaves_wide_inputs_alone(spark):
-    from tallyline.operators.parallel import spread_for_cpu
-
-    wide = spark.range(0, 100, numPartitions=16)
-    assert spread_for_cpu(wide, 8) is wide
-    assert spread_for_cpu(spark.range(0, 100, numPartitions=1), 8).rdd.getNumPartitions() == 8

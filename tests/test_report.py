@@ -70,7 +70,7 @@ def test_distributed_positions_match_a_single_window(spark):
         F.format_string("S%03d", F.col("id")).alias("state"),
     )
     order = [("deaths", False), ("confirmed", False), ("state", True)]
-    got = with_position(df, order, rows_per_bucket=40)
+    got = with_position(df, order)
     want = df.withColumn("position", F.row_number().over(Window.orderBy(
         F.col("deaths").desc_nulls_last(), F.col("confirmed").desc_nulls_last(), F.col("state").asc_nulls_last())))
     assert sorted(got.select("state", "position").collect()) == sorted(want.select("state", "position").collect())

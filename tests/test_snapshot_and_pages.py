@@ -136,3 +136,45 @@ def test_extract_records_are_numbered_densely_in_extract_order(spark):
     assert [r.line_no for r in rows] == list(range(1, 2 * kept.count() + 1))
     # Two records per kept page: the region record (page's date) comes before the city record.
     assert [r.city for r in rows[:2]] == [None, "x"] and rows[0].date == "2021-01-01"
+
+
+def test_a_revised_value_in_a_second_publish_wins(spark, scratch):
+    from tallyline.plans.snapshot_jobs import publish_latest_snapshot
+    from tallyline.sources.store import read_store, store_at
+    from tallyline.sources.topic import topic_stream
+    from tallyline.streaming.consumer import run_consumer
+
+    def extract(line, deaths):
+        return spark.createDataFrame([(line, "SP", None, "2021-01-01", deaths, "1")],
+                                     "line_no long, state string, city string, date string, deaths string, confirmed string")
+
+    store = store_at(f"{scratch}/store")
+    for line, deaths in ((900, "120"), (100, "125")):
+        publish_latest_snapshot(extract(line, deaths), f"{scratch}/topic")
+        run_consumer(topic_stream(spark, f"{scratch}/topic"), store, f"{scratch}/ck")
+    assert [r.deaths for r in read_store(spark, store).collect()] == [125]
+
+
+def test_the_extract_is_written_by_several_tasks(spark, scratch):
+    import glob
+
+    from tallyline.plans.extract_jobs import extract_crawl_to_csv
+    from tallyline.sources.pages_json import PAGE_SCHEMA
+
+    record = ("SP", None, "state", "35", "2021-01-01", 1, 2, 3, 0.5)
+    pages = spark.createDataFrame([(c, 1, 200, None, None, [record]) for c in range(40)], PAGE_SCHEMA).repartition(4)
+    assert extract_crawl_to_csv(pages, f"{scratch}/csv").rows == 40
+    assert len(glob.glob(f"{scratch}/csv/part-*")) > 1
+
+
+def test_pages_saved_as_json_come_back_also_when_all_failed(spark, scratch):
+    from datetime import datetime
+
+    from tallyline.sources.pages_json import PAGE_SCHEMA, read_pages_json, write_pages_json
+
+    at = datetime(2021, 1, 1, 2, 3, 4, 123456)
+    failed = spark.createDataFrame([(1, 1, None, None, at, None)], PAGE_SCHEMA)
+    full = spark.createDataFrame([(1, 2, 200, " x", at, [(" SP", None, None, None, None, 2**40, None, None, 0.1)]), (1, 3, 200, "", at, [])], PAGE_SCHEMA)
+    for name, pages in (("failed", failed), ("full", full)):
+        write_pages_json(pages, f"{scratch}/{name}")
+        assert sorted(read_pages_json(spark, f"{scratch}/{name}").collect()) == sorted(pages.collect())

@@ -12,6 +12,7 @@ from tallyline.operators.store import (
     field_presence,
     fold_store_rows,
     merge_actions,
+    touched_keys,
     message_patches,
     public_view,
     store_scan,
@@ -85,7 +86,7 @@ def test_merge_actions(spark):
     store = spark.createDataFrame([("SP", "2021-03-02", 1, 2, ["state", "date", "deaths", "confirmed"])],
                                   "state string, date string, deaths int, confirmed int, _present array<string>")
     got = {(r.state, r.date): (r.action, r.messages)
-           for r in merge_actions(store, valid_of(classify_messages(_messages(spark)))).collect()}
+           for r in merge_actions(store, touched_keys(valid_of(classify_messages(_messages(spark))))).collect()}
     assert got == {("SP", "2021-03-02"): ("update", 2), ("RJ", "2021-03-01"): ("insert", 2),
                    ("SP", "2021-03-01"): ("insert", 1)}
 
@@ -133,6 +134,19 @@ def test_compaction_is_used_only_when_finished_and_later_batches_apply(spark, sc
     assert _as_dict(read_store(spark, store)) == EXPECTED
     assert len(_as_dict(read_compaction(spark, store, 1))) == 2
     # A compaction whose marker is missing (still being written) is ignored.
-    spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{store.compacted}/after_batch=2/data")
+    spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{store.compacted}/version=2/data")
     assert latest_compaction(spark, store) == 1
     assert _as_dict(read_store(spark, store)) == EXPECTED
+
+
+def test_new_checkpoint_after_a_compaction_loses_nothing(spark, scratch):
+    from tallyline.sources.store import compact_store
+
+    store = store_at(f"{scratch}/store")
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[:2]))), store, 0, "first")
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[2:4], first=3))), store, 1, "first")
+    assert compact_store(spark, store) == 1
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[4:], first=5))), store, 0, "second")
+    assert _as_dict(read_store(spark, store)) == EXPECTED
+    assert compact_store(spark, store) == 2
+    assert _as_dict(read_store(spark, store)) == EXPECTED
