@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tallyline.plans import (
+    history_jobs,
     chain_jobs,
     extract_jobs as ex,
     message_jobs as mj,
@@ -67,6 +68,10 @@ CASES = [
     (sm.stream_outcome_counts, mj.OUTCOME_COUNTS_SQL),
     (sm.store_compaction, st.MERGED_STORE_SQL),
     (chain_jobs.end_to_end_report, chain_jobs.CHAIN_REPORT_SQL),
+    (history_jobs.region_daily_changes, history_jobs.REGION_DAILY_CHANGES_SQL),
+    (history_jobs.region_city_reconciliation, history_jobs.REGION_CITY_RECONCILIATION_SQL),
+    (history_jobs.saved_query_history, history_jobs.SAVED_QUERY_HISTORY_SQL),
+    (history_jobs.page_files_scan, history_jobs.SAVED_PAGES_SQL),
 ]
 
 
