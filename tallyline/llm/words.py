@@ -20,10 +20,13 @@ def words_of(text: str | None) -> list[bytes]:
 class WordCache(dict):
     """Remembers ``make(word)``, so that a repeated word costs one dictionary lookup.
 
-    ``trim`` empties the cache once it holds more than ``most`` words; call it
-    between texts to bound a task's memory.
+    Call ``trim`` between texts to bound a worker's memory: it empties the cache
+    once it holds more than ``most`` words, and any other cache that an earlier
+    task of the same worker left behind.
     """
 
+    _in_use: "WordCache | None" = None
+
     def __init__(self, make: Callable, most: int = 400_000):
         super().__init__()
         self.make, self.most = make, most
@@ -33,5 +36,9 @@ class WordCache(dict):
         return value
 
     def trim(self) -> None:
+        if WordCache._in_use is not self:
+            if WordCache._in_use is not None:
+                WordCache._in_use.clear()
+            WordCache._in_use = self
         if len(self) > self.most:
             self.clear()
