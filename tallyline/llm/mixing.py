@@ -175,5 +175,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
         & (word_count(F.col("text")) == F.col("_size"))
     )
-    repeated = docs.join(decisions, same).withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    # There are about as many decisions as documents: the same join at every size, never a broadcast.
+    repeated = docs.join(decisions.hint("merge"), same).withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(docs.columns)

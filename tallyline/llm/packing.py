@@ -48,7 +48,7 @@ def _word_tokens(tokenizer: str) -> WordCache:
             return tokens[stem.encode()] + tokens[text[len(stem) :].encode()]
         return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    tokens = WordCache(make, 900_000)
+    tokens = WordCache(make, 700_000)
     return tokens
 
 

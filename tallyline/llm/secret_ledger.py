@@ -141,7 +141,8 @@ def without_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     findings = _findings(docs, ledger)
     _, blob = _text_and_blob(docs)
     found = F.col("_spans").isNotNull()
-    masked = docs.withColumn("_blob", blob).join(findings, "_blob", "left").withColumn(
+    # Findings grow with the corpus: the same join at every size, never a broadcast.
+    masked = docs.withColumn("_blob", blob).join(findings.hint("merge"), "_blob", "left").withColumn(
         "text", F.when(found, _masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
     )
     if "n_chars" in docs.columns:
