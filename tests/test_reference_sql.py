@@ -7,10 +7,12 @@ import os
 import pytest
 
 from tallyline.plans import (
-    history_jobs,
     chain_jobs,
     extract_jobs as ex,
+    gap_jobs,
+    history_jobs,
     message_jobs as mj,
+    place_jobs,
     report_jobs as rj,
     snapshot_jobs as sj,
     store_jobs as st,
@@ -72,6 +74,10 @@ CASES = [
     (history_jobs.region_city_reconciliation, history_jobs.REGION_CITY_RECONCILIATION_SQL),
     (history_jobs.saved_query_history, history_jobs.SAVED_QUERY_HISTORY_SQL),
     (history_jobs.page_files_scan, history_jobs.SAVED_PAGES_SQL),
+    (gap_jobs.reporting_gaps, gap_jobs.REPORTING_GAPS_SQL),
+    (gap_jobs.page_retry_list, gap_jobs.PAGE_RETRY_LIST_SQL),
+    (place_jobs.extract_to_clean_table, place_jobs.CLEAN_TABLE_SQL),
+    (place_jobs.worst_hit_cities, place_jobs.WORST_HIT_CITIES_SQL),
 ]
 
 
