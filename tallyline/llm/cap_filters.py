@@ -136,7 +136,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col: st
         ),
         "classes",
     )
-    places = shared_places(classes.select("id", F.explode("buckets").alias("bucket")))
+    places = shared_places(classes.select("id", F.lit(1).alias("load"), F.explode("buckets").alias("bucket")))
     links = staged(
         block_links(
             classes.select("id", "weight", "unit").join(places, "id"),

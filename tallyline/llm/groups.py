@@ -24,14 +24,15 @@ BLOCK_ROWS = 256
 def shared_places(members: DataFrame) -> DataFrame:
     """The buckets in which each item meets others: ``id``, ``places`` (bucket, n).
 
-    ``members`` has one row per ``id`` and ``bucket`` (both BIGINT).  Of buckets
-    with the same items one is enough, so near copies that agree on most bands
-    are compared once.
+    ``members`` has one row per ``id`` and ``bucket`` (both BIGINT), with the
+    item's ``load``: 1, or more for an item that takes the room of several.  A
+    bucket's ``n`` is its summed load.  Of buckets with the same items one is
+    enough, so near copies that agree on most bands are compared once.
     """
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("items"))
-        .where("n > 1")
+        .agg(F.count(F.lit(1)).alias("members"), F.sum("load").alias("n"), F.bit_xor(F.xxhash64("id")).alias("items"))
+        .where("members > 1")
         .groupBy("n", "items")
         .agg(F.min("bucket").alias("bucket"))
     )
@@ -45,7 +46,7 @@ def shared_places(members: DataFrame) -> DataFrame:
 def block_links(items: DataFrame, similar: Callable, payload: list[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links of ``items`` (``id``, ``weight``, ``places`` and ``payload`` columns).
 
-    A bucket of n items is dealt into ``n / block_rows`` chunks, and each pair
+    A bucket of load n is dealt into ``n / block_rows`` chunks, and each pair
     of chunks is one group.  ``similar(columns, i, j)`` says which of the
     pairs of row numbers ``i``, ``j`` are linked.  A pair that meets in several
     buckets counts in the smallest one only.  Returns, per block and linked

@@ -32,6 +32,8 @@ HASHES = BANDS * BAND_VALUES
 STEP = 16
 #: Pairs go once their chance of reaching the threshold is below this.
 TOLERANCE = 1e-6
+#: A text counts as one more row of a block for every so many n-grams, which bounds a block's memory.
+LOAD_NGRAMS = 16_384
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -114,13 +116,14 @@ def exact_jaccard(packed: list[bytes], i: np.ndarray, j: np.ndarray) -> np.ndarr
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: a digest of its n-gram set and one bucket number per band."""
+    """Per text: a digest of its n-gram set, its load in a block and one bucket number per band."""
     hashes = WordCache(xxhash.xxh3_64_intdigest)
     band = np.arange(BANDS, dtype=np.uint32)
     for batch in batches:
-        digests, buckets = [], []
+        digests, loads, buckets = [], [], []
         for text in batch["text"]:
             ngrams = ngram_set(words_of(text.as_py()), hashes)
+            loads.append(1 + len(ngrams) // LOAD_NGRAMS)
             if not len(ngrams):
                 digests.append(None)
                 buckets.append(None)
@@ -129,7 +132,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keyed = np.column_stack([band, minhashes(ngrams).reshape(BANDS, BAND_VALUES)])
             buckets.append([xxhash.xxh3_64_intdigest(row.tobytes()) - 2**63 for row in keyed])
             hashes.trim()
-        yield pa.record_batch([batch["id"], pa.array(digests, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["id", "digest", "buckets"])
+        columns = [batch["id"], pa.array(digests, pa.binary()), pa.array(loads, pa.int32()), pa.array(buckets, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, ["id", "digest", "load", "buckets"])
 
 
 def _payload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,14 +166,16 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     id share its class.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    sketches = staged(texts.mapInArrow(_sketch, "id long, digest binary, buckets array<long>"), "sketches")
+    sketches = staged(texts.mapInArrow(_sketch, "id long, digest binary, load int, buckets array<long>"), "sketches")
     named = sketches.where("id is not null and digest is not null")
     classes = staged(
-        named.groupBy("digest").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("buckets").alias("buckets")),
+        named.groupBy("digest").agg(
+            F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("load").alias("load"), F.first("buckets").alias("buckets")
+        ),
         "classes",
     )
     candidates = staged(
-        shared_places(classes.select("id", F.explode("buckets").alias("bucket")))
+        shared_places(classes.select("id", "load", F.explode("buckets").alias("bucket")))
         .join(classes.select("id", "digest", "weight"), "id"),
         "candidates",
     )

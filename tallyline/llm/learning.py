@@ -87,13 +87,18 @@ def encoded(sample: DataFrame, features: Callable, codes: np.ndarray) -> tuple[n
     return np.array([g for g, _ in rows], np.int64), [np.frombuffer(p, np.int32) for _, p in rows]
 
 
+def chances(texts: pa.Array, features: Callable, codes: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    """Per text, the logistic function of the bias plus the weights of its features."""
+    margins = np.array([bias + weights[positions(codes, features(words_of(t.as_py())))].sum() for t in texts])
+    return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
+
+
 def scored(docs: DataFrame, features: Callable, codes: np.ndarray, weights: np.ndarray, bias: float) -> DataFrame:
-    """``doc_id`` and ``score`` of every row: the logistic function of the bias plus the weights of the text's features."""
+    """``doc_id`` and ``score`` (see ``chances``) of every row."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            margins = np.array([bias + weights[positions(codes, features(words_of(t.as_py())))].sum() for t in batch["text"]])
-            yield pa.record_batch([batch["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(margins, -500, 500))))], ["doc_id", "score"])
+            yield pa.record_batch([batch["doc_id"], pa.array(chances(batch["text"], features, codes, weights, bias))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")

@@ -171,10 +171,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
         ),
         "decisions",
     )
-    same = (
-        F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").cast("string").eqNullSafe(F.col("_source"))
-        & (word_count(F.col("text")) == F.col("_size"))
+    # One column holds the row, so its names cannot clash with those added here.
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.col("source").cast("string").alias("from"), word_count(F.col("text")).alias("words")
     )
+    same = F.col("id").eqNullSafe(F.col("_id")) & F.col("from").eqNullSafe(F.col("_source")) & (F.col("words") == F.col("_size"))
     # There are about as many decisions as documents: the same join at every size, never a broadcast.
-    repeated = docs.join(decisions.hint("merge"), same).withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(docs.columns)
+    return rows.join(decisions.hint("merge"), same).select("row", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("row.*")

@@ -140,12 +140,12 @@ def without_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     """
     findings = _findings(docs, ledger)
     _, blob = _text_and_blob(docs)
-    found = F.col("_spans").isNotNull()
+    found, row = F.col("_spans").isNotNull(), F.col("row")  # one column holds the row, so its names cannot clash
     # Findings grow with the corpus: the same join at every size, never a broadcast.
-    masked = docs.withColumn("_blob", blob).join(findings.hint("merge"), "_blob", "left").withColumn(
-        "text", F.when(found, _masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
+    masked = docs.select(F.struct("*").alias("row"), blob.alias("_blob")).join(findings.hint("merge"), "_blob", "left").withColumn(
+        "masked", F.when(found, _masked(row["text"], F.col("_spans"))).otherwise(row["text"])
     )
+    changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        masked = masked.withColumn("n_chars", F.when(found, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return masked.select(docs.columns)
+        changed["n_chars"] = F.when(found, F.length("masked").cast(docs.schema["n_chars"].dataType)).otherwise(row["n_chars"])
+    return masked.select(*[changed.get(c, row[c]).alias(c) for c in docs.columns])

@@ -9,13 +9,15 @@ cannot be negative; where it is, the step goes the other way.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.learning import encoded, held_out, scored, texts_of, training_ids, vocabulary, with_decision
-from tallyline.llm.staging import staged
+from tallyline.llm.learning import chances, encoded, held_out, scored, texts_of, training_ids, vocabulary, with_decision
 from tallyline.llm.words import WordCache
 
 #: Most confirmed toxic and most unlabelled texts to learn from.
@@ -71,14 +73,13 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
     return params[:-1], float(params[-1])
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Vocabulary, weights and bias learned from ``labels`` (``doc_id``, ``toxic``) outside the held-out fold.
 
-    Learns from ``labels`` (``doc_id``, ``toxic``) outside the held-out fold: at
-    most MOST_TOXIC texts marked toxic and MOST_UNLABELLED texts whose label is
-    not looked at.  The prior is the toxic share of all labels outside the
-    fold.  Null and empty texts score as texts without features.  Without toxic
-    or other texts to learn from, every text scores the prior.
+    Learns from at most MOST_TOXIC texts marked toxic and MOST_UNLABELLED texts
+    whose label is not looked at.  The prior is the toxic share of all labels
+    outside the fold.  Without toxic or other texts to learn from, the weights
+    are zero, so that every text scores the prior.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
     share = known.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0] or 0.0
@@ -88,19 +89,30 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRES
     sample = texts_of(docs, toxic.union(others))
     codes = vocabulary(sample, word_features, VOCABULARY, LEAST_TEXTS)
     groups, texts = encoded(sample, word_features, codes)
-    weights, bias = np.zeros(len(codes)), float(np.log(prior / (1 - prior)))
-    if 0 < groups.sum() < len(groups):
-        weights, bias = fit_positive_unlabelled(
-            [t for g, t in zip(groups, texts, strict=True) if g], [t for g, t in zip(groups, texts, strict=True) if not g], len(codes), prior
-        )
-    return with_decision(scored(docs, word_features, codes, weights, bias), threshold)
+    if not 0 < groups.sum() < len(groups):
+        return codes, np.zeros(len(codes)), float(np.log(prior / (1 - prior)))
+    positive, unlabelled = ([t for g, t in zip(groups, texts, strict=True) if g == kind] for kind in (1, 0))
+    return codes, *fit_positive_unlabelled(positive, unlabelled, len(codes), prior)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` for every row of ``docs``.
+
+    Null and empty texts score as texts without features.  Repeated rows and
+    null ids get a row each.
+    """
+    return with_decision(scored(docs, word_features, *toxicity_model(docs, labels)), threshold)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the texts that score ``threshold`` or more.
+    """``docs`` without the rows whose text scores ``threshold`` or more.
 
-    Decisions go by ``doc_id``: if one of several texts under an id is toxic,
-    all go.  Rows with a null id stay, since no label can name them.
+    Each row is judged by its own text, also where ids are null or repeat.
     """
-    toxic = toxicity_scores(docs, labels, threshold).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(staged(toxic, "toxic"), "doc_id", "left_anti").select(docs.columns)
+    model = toxicity_model(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(chances(batch["text"], word_features, *model) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -63,6 +63,8 @@ def test_documents_are_repeated_as_decided(spark):
     docs, _ = _docs(spark)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
+    clashing = docs.selectExpr("*", "1 as _id", "2 as _times", "3 as row", "4 as words")
+    assert mixed_documents(clashing).where("_id = 1 and _times = 2 and row = 3 and words = 4").count() == mixed.count()
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in mixed_sizes(docs).collect())
     assert mixed_sizes(docs.limit(0)).count() == 0 and mixed_documents(docs.limit(0)).count() == 0
 

@@ -55,6 +55,8 @@ def texts():
             for _ in range(rng.randrange(0, 5)):
                 copy[rng.randrange(120)] = "changed"
             out.append(" ".join(copy))
+    long = [f"w{rng.randrange(3000)}" for _ in range(40_000)]  # takes the room of several texts
+    out += [" ".join([*long, *["more"] * k]) for k in range(3)]
     return [*out, out[0], out[0], "two words", "two words", "", None, None, "lone"]
 
 
