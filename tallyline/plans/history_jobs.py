@@ -57,6 +57,25 @@ def regions_against_cities(extract: DataFrame) -> DataFrame:
     ).where("region_deaths is not null").withColumn("difference", F.col("region_deaths") - F.col("city_deaths"))
 
 
+def weekly_new_cases(extract: DataFrame) -> DataFrame:
+    """New confirmed cases within seven days, also per 100,000 people, for every region and city on each report date.
+
+    The last line of a place and date counts.  The change is null without a
+    count exactly seven days earlier.  A place has one row per date, so its
+    history fits one window.
+    """
+    lines = extract.select(
+        "line_no", "state", F.when(F.col("city") != "", F.col("city")).alias("city"), strict_date("date").alias("date"),
+        text_to_int("confirmed").cast("long").alias("confirmed"), F.col("estimated_population").alias("people"),
+    ).where((F.col("state") != "") & F.col("date").isNotNull())
+    reports = lines.groupBy("state", "city", "date").agg(F.max(F.struct("line_no", "confirmed", "people")).alias("last")).select("*", "last.*")
+    week_before = Window.partitionBy("state", "city").orderBy(F.unix_date("date")).rangeBetween(-7, -7)
+    return reports.withColumn("new_confirmed", F.col("confirmed") - F.first("confirmed").over(week_before)).select(
+        "line_no", "state", "city", "date", "new_confirmed",
+        F.when(F.col("people") > 0, F.col("new_confirmed") * 100_000 / F.col("people")).alias("incidence"),
+    )
+
+
 # Queries over a tables folder.
 
 def region_daily_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +86,10 @@ def region_city_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return regions_against_cities(read_table(spark, tables_dir, CASE_REPORTS))
 
 
+def weekly_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weekly_new_cases(read_table(spark, tables_dir, CASE_REPORTS))
+
+
 def saved_query_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per saved description, how many times it was saved and when first and last."""
     return read_table(spark, tables_dir, SAVED_QUERIES).groupBy("query_description").agg(
@@ -108,6 +131,17 @@ SELECT r.state, r.date, r.deaths AS region_deaths, COALESCE(s.cities, 0) AS citi
 FROM r LEFT JOIN s ON s.state = r.state AND s.date = r.date
 """
 
+WEEKLY_INCIDENCE_SQL = f"""
+WITH l AS (SELECT line_no, state, NULLIF(city, '') AS city, {sql.strict_date('date')} AS date,
+                  CAST({sql.text_count('confirmed')} AS BIGINT) AS confirmed, estimated_population AS people
+           FROM case_reports WHERE state <> ''),
+p AS (SELECT * FROM l WHERE date IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY state, city, date ORDER BY line_no DESC NULLS LAST, confirmed DESC NULLS LAST, people DESC NULLS LAST) = 1)
+SELECT p.line_no, p.state, p.city, p.date, p.confirmed - w.confirmed AS new_confirmed,
+       CASE WHEN p.people > 0 THEN (p.confirmed - w.confirmed) * 100000 / p.people END AS incidence
+FROM p LEFT JOIN p w ON w.state = p.state AND w.city IS NOT DISTINCT FROM p.city AND w.date = p.date - 7
+"""
+
 SAVED_QUERY_HISTORY_SQL = """
 SELECT query_description, COUNT(*) AS times_saved, MIN(timestamp) AS first_saved, MAX(timestamp) AS last_saved
 FROM saved_queries GROUP BY query_description

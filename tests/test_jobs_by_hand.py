@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tallyline.plans import extract_jobs, gap_jobs, place_jobs, report_jobs, snapshot_jobs, store_jobs
+from tallyline.plans import extract_jobs, gap_jobs, history_jobs, place_jobs, report_jobs, snapshot_jobs, store_jobs
 
 REPORTS = [
     # line_no, state, city, date, deaths, confirmed, population
@@ -126,3 +126,17 @@ def test_load_extract_sets_bad_lines_aside(spark, tables, scratch):
     loaded = {r.line_no: r for r in spark.read.parquet(f"{scratch}/table").collect()}
     assert sorted(loaded) == [1, 3, 4, 5, 6, 7, 12]
     assert loaded[3].city is None and loaded[3].deaths is None and loaded[3].confirmed == 1101
+
+
+def test_new_cases_within_seven_days(spark):
+    rows = [
+        (1, "SP", None, "2021-03-01", "100", 1000), (2, "SP", "", "2021-03-01", "110.9", 1000), (3, "SP", None, "2021-03-08", "150", 2000),
+        (4, "SP", None, "2021-03-09", "160", 2000), (5, "SP", "Santos", "2021-03-08", "7", 10), (6, "SP", "Santos", "2021-03-15", "5", 0),
+        (7, "SP", "Santos", "2021-03-22", "abc", 10), (8, None, None, "2021-03-08", "1", 10), (9, "SP", None, "2021-3-15", "1", 10),
+    ]
+    lines = spark.createDataFrame(rows, "line_no bigint, state string, city string, date string, confirmed string, estimated_population bigint")
+    result = {r.line_no: (r.city, r.new_confirmed, r.incidence) for r in history_jobs.weekly_new_cases(lines).collect()}
+    assert result == {
+        2: (None, None, None), 3: (None, 40, 2000.0), 4: (None, None, None),
+        5: ("Santos", None, None), 6: ("Santos", -2, None), 7: ("Santos", None, None),
+    }

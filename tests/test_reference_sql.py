@@ -72,6 +72,7 @@ CASES = [
     (chain_jobs.end_to_end_report, chain_jobs.CHAIN_REPORT_SQL),
     (history_jobs.region_daily_changes, history_jobs.REGION_DAILY_CHANGES_SQL),
     (history_jobs.region_city_reconciliation, history_jobs.REGION_CITY_RECONCILIATION_SQL),
+    (history_jobs.weekly_incidence, history_jobs.WEEKLY_INCIDENCE_SQL),
     (history_jobs.saved_query_history, history_jobs.SAVED_QUERY_HISTORY_SQL),
     (history_jobs.page_files_scan, history_jobs.SAVED_PAGES_SQL),
     (gap_jobs.reporting_gaps, gap_jobs.REPORTING_GAPS_SQL),
