@@ -18,7 +18,7 @@ from tallyline.llm.staging import staged
 from tallyline.session import work_dir
 
 #: Changes whenever a rule does: findings under other versions are not reused.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 #: Kind, pattern, and the group whose length must reach the last value.  Matches
 #: are the leftmost, non-overlapping ones; too short ones are dropped afterwards
 #: where a stricter pattern would match elsewhere.
@@ -27,12 +27,21 @@ BASE_RULES = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
+#: What separates the lines of a key: line ends, also escaped ones, and the marks of quoted or indented lines.
+_BREAK = r"""(?:[\s"'+,>#*|-]|\\[nrt]){1,40}+"""
+#: A private key from its first line to its last one.  Without a last line it
+#: ends with its base64 lines, of which only the final one may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-{5,9}END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Z][A-Za-z-]{{2,30}}+: [^\r\n\\]{{1,200}}+){{0,5}}+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++(?:{_BREAK}[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:$|[\r\n\\\x22\x27])))?+)?+"
+)
 #: Public token formats of code hosts and chat services, signed web tokens and private keys.
 FORMAT_RULES = (
     ("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
     ("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
     ("web_token", r"eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+", 0, 35),
-    ("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 27),
+    ("private_key", PRIVATE_KEY, 0, 27),
 )
 RULES = (*BASE_RULES, *FORMAT_RULES)
 #: What every match of any rule contains.
