@@ -39,8 +39,19 @@ _DIGIT_WORD = "|".join(SPELLED)
 _DIGIT_RUN = re.compile(rf"\b(?:{_DIGIT_WORD}|[0-9]+)(?:[ .-]{{1,2}}(?:{_DIGIT_WORD}|[0-9]+))+\b", re.IGNORECASE)
 _ONE_DIGIT = re.compile(_DIGIT_WORD, re.IGNORECASE)
 _BRACKETED = re.compile(r" {0,2}[\[({] {0,2}(at|dot) {0,2}[\])}] {0,2}", re.IGNORECASE)
-_SPOKEN = re.compile(r"(?<![^\s,;:])[A-Za-z0-9._%+-]{1,64}( {1,2}at {1,2})[A-Za-z0-9-]{1,63}((?: {1,2}dot {1,2}[A-Za-z0-9-]{1,63}){1,4})", re.IGNORECASE)
-_SPOKEN_DOT = re.compile(r" {1,2}dot {1,2}", re.IGNORECASE)
+#: The part of a bracketed word that is quick to search for.
+_BRACKETED_SIGN = re.compile(r"[\[({] {0,2}(?:at|dot) {0,2}[\])}]", re.IGNORECASE)
+
+
+def _sign(word: str, sign: str) -> str:
+    """Pattern of ``sign`` as a word, as a bracketed word or as itself."""
+    return rf"(?: {{1,2}}{word} {{1,2}}| {{0,2}}[\[({{] {{0,2}}{word} {{0,2}}[\])}}] {{0,2}}|{re.escape(sign)})"
+
+
+_SPOKEN_DOT = re.compile(_sign("dot", "."), re.IGNORECASE)
+_SPOKEN = re.compile(
+    rf"(?<![^\s,;:)\]}}])[A-Za-z0-9._%+-]{{1,64}}+({_sign('at', '@')})[A-Za-z0-9-]{{1,63}}+((?:{_SPOKEN_DOT.pattern}[A-Za-z0-9-]{{1,63}}+){{1,4}})", re.IGNORECASE
+)
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -126,7 +137,7 @@ def undisguised(text: str) -> Transducer | None:
     """``text`` with disguises undone; none if it holds no sign of one."""
     lower = text.lower()
     odd = not text.isascii() and _ODD_LETTERS.search(text)
-    dots, spelled = "dot" in lower or "at)" in lower or "at]" in lower or "at}" in lower, sum(w in lower for w in SPELLED) > 0
+    dots, spelled = "dot" in lower or _BRACKETED_SIGN.search(text) is not None, sum(w in lower for w in SPELLED) > 0
     if not (odd or dots or spelled):
         return None
     plain = Transducer(text)
@@ -143,13 +154,16 @@ def undisguised(text: str) -> Transducer | None:
                 changes.append((run.start() + start, run.start() + end + joined, SPELLED[word[0].lower()]))
         plain.replace(changes)
     if dots or odd:
-        signs = {"at": "@", "dot": "."}
-        plain.replace([(*m.span(), signs[m[1].lower()]) for m in _BRACKETED.finditer(plain.text)])
         changes = []
         for m in _SPOKEN.finditer(plain.text):
-            changes.append((*m.span(1), "@"))
-            changes += [(m.start(2) + d.start(), m.start(2) + d.end(), ".") for d in _SPOKEN_DOT.finditer(m[2])]
+            disguised = [d for d in _SPOKEN_DOT.finditer(m[2]) if d[0] != "."]
+            if m[1].strip().lower() == "at" and not disguised:
+                continue  # "sold at example.com" names a place
+            changes += [(*m.span(1), "@")] if m[1] != "@" else []
+            changes += [(m.start(2) + d.start(), m.start(2) + d.end(), ".") for d in disguised]
         plain.replace(changes)
+        signs = {"at": "@", "dot": "."}
+        plain.replace([(*m.span(), signs[m[1].lower()]) for m in _BRACKETED.finditer(plain.text)])
     return plain
 
 
