@@ -17,11 +17,11 @@ key, the last occurrence counts.  ``_present`` lists, sorted,
 which of the four fields occur as keys, explicit nulls included, so a later
 upsert can tell "set to null" from "not sent".
 
-Three built-in parses do the work on the JVM side: a ``MAP<STRING, STRING>``
-parse gives key presence and field text, a typed parse of the two measures tells
-JSON integers from everything else (a measure whose text is present but whose
-typed value is null was not a 32-bit integer), and a third makes sure that nothing
-follows the object.
+Two built-in parses do the work on the JVM side: a ``MAP<STRING, STRING>``
+parse gives key presence and field text and makes sure that nothing follows the
+object, and a typed parse of the two measures tells JSON integers from everything
+else (a measure whose text is present but whose typed value is null was not a
+32-bit integer).
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ MEASURES = ("deaths", "confirmed")
 # Strict JSON: Spark accepts single-quoted strings and NaN unless told otherwise.
 JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+SEAL = "seal"
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _TYPED_MEASURES = T.StructType([T.StructField(m, T.IntegerType()) for m in MEASURES])
 
@@ -59,21 +60,25 @@ def _parsed(messages: DataFrame, value: str, keep) -> DataFrame:
     generator nor inline the parse into every expression that uses it.
     """
     body = F.col(value)
-    fields = F.from_json(body, _TEXT_MAP, JSON_READ_OPTIONS).alias("_fields")
     typed = F.from_json(body, _TYPED_MEASURES, JSON_READ_OPTIONS).alias("_typed")
-    return messages.select(*keep, F.inline(F.array(F.struct(fields, typed, _is_one_value(body).alias("_whole")))))
+    sealed = messages.select(*keep, F.inline(F.array(F.struct(_sealed_fields(body).alias("_sealed"), typed))))
+    whole = (F.size("_sealed") == 2) & (F.try_element_at("_sealed", F.lit(2))[SEAL] == _seal(body))
+    return sealed.select(*keep, F.when(whole, F.try_element_at("_sealed", F.lit(1))).alias("_fields"), "_typed")
 
 
-def _is_one_value(body: Column) -> Column:
-    """Whether ``body`` is one JSON value and nothing more.
+def _seal(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
 
-    The parser stops after the first complete value.  So the body is read as
-    the first element of an array whose second is the body's own hash, which no
-    body can hold: anything after the value breaks the array or its length.
+
+def _sealed_fields(body: Column) -> Column:
+    """``body`` read as the first of two objects in an array; the second holds the body's own hash.
+
+    The parser stops after the first complete value, so text after an object
+    would go unnoticed.  Here anything after it breaks the array or its length,
+    and no body can hold its own hash to forge the second object.
     """
-    seal = F.md5(body)
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')), "array<string>", JSON_READ_OPTIONS)
-    return F.coalesce((F.size(elements) == 2) & (F.try_element_at(elements, F.lit(2)) == seal), F.lit(False))
+    text = F.concat(F.lit("["), body, F.lit(f',{{"{SEAL}":"'), _seal(body), F.lit('"}]'))
+    return F.from_json(text, T.ArrayType(_TEXT_MAP), JSON_READ_OPTIONS)
 
 
 def _number_as_written(text: Column, body: Column, name: str) -> Column:
@@ -88,7 +93,8 @@ def _last(fields: Column, name: str) -> Column:
     return F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == name), F.lit(-1))["value"]
 
 
-def _decoded_columns(value: Column) -> dict[str, Column]:
+def _field_texts() -> Column:
+    """``malformed``, ``_present`` and the text of each key field, from the parsed body."""
     fields, typed = F.col("_fields"), F.col("_typed")
     keys = F.map_keys(fields)
     # A body that repeats a key is rare; only then is the last occurrence searched for.
@@ -97,19 +103,12 @@ def _decoded_columns(value: Column) -> dict[str, Column]:
     bad_measure = F.lit(False)
     for m in MEASURES:
         bad_measure = bad_measure | (text[m].isNotNull() & typed[m].isNull())
-    malformed = fields.isNull() | ~F.col("_whole") | bad_measure
     # The field names in sorted order that occur as keys, each once.
     present = F.array_intersect(F.array(*[F.lit(n) for n in MESSAGE_FIELDS]), keys)
-    ok = ~malformed
-
-    return {
-        "malformed": malformed,
-        "state": F.when(ok, _number_as_written(text["state"], value, "state")),
-        "date": F.when(ok, _number_as_written(text["date"], value, "date")),
-        "deaths": F.when(ok, typed["deaths"]),
-        "confirmed": F.when(ok, typed["confirmed"]),
-        "_present": F.when(ok, present),
-    }
+    return F.struct(
+        (fields.isNull() | bad_measure).alias("malformed"), present.alias("_names"),
+        text["state"].alias("_state"), text["date"].alias("_date"),
+    )
 
 
 def decode_messages(messages: DataFrame, value: str = "value", keep=("seq",)) -> DataFrame:
@@ -117,9 +116,17 @@ def decode_messages(messages: DataFrame, value: str = "value", keep=("seq",)) ->
 
     For malformed bodies every decoded column is null.
     """
-    parsed = _parsed(messages, value, (*keep, value) if value not in keep else keep)
-    cols = _decoded_columns(F.col(value))
-    return parsed.select(*keep, *[c.alias(n) for n, c in cols.items()])
+    kept = (*keep, value) if value not in keep else keep
+    # A one-row generator again, so that the columns below share one look at the parsed map.
+    texts = _parsed(messages, value, kept).select(*kept, "_typed", F.inline(F.array(_field_texts())))
+    ok, body = ~F.col("malformed"), F.col(value)
+    return texts.select(
+        *keep, "malformed",
+        F.when(ok, _number_as_written(F.col("_state"), body, "state")).alias("state"),
+        F.when(ok, _number_as_written(F.col("_date"), body, "date")).alias("date"),
+        *[F.when(ok, F.col("_typed")[m]).alias(m) for m in MEASURES],
+        F.when(ok, F.col("_names")).alias("_present"),
+    )
 
 
 def _outcome(decoded_state: Column, decoded_date: Column, malformed: Column) -> Column:

@@ -180,7 +180,7 @@ def test_classification_does_not_depend_on_ansi(spark, ansi):
 
 def test_decode_parses_each_body_once(spark):
     plan = classify_messages(_messages(spark)).where(F.col("outcome") == "valid")._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json(MapType") == 1
+    assert plan.count("from_json(") == 2 and plan.count("from_json(ArrayType(MapType") == 1
 
 
 def test_line_breaks_and_long_fractions_do_not_slip_through(spark):
