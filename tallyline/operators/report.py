@@ -48,11 +48,8 @@ def report_order(measure: str = "deaths", ties: Sequence[str] = ("state", "date"
 
 def sort_descending(df: DataFrame, measure: str = "deaths", ties: Sequence[str] = ("state", "date"),
                     name: str = "position") -> DataFrame:
-    """``df`` in order, with its 1-based position: measure descending (nulls last), then ``ties`` ascending.
-
-    Numbering alone leaves the rows in no order, so they are sorted by position afterwards.
-    """
-    return with_position(df, report_order(measure, ties), name=name).orderBy(name)
+    """``df`` in order, with its 1-based position: measure descending (nulls last), then ``ties`` ascending."""
+    return with_position(df, report_order(measure, ties), name=name)
 
 
 def threshold_report(store: DataFrame, threshold: int, measure: str = "deaths",

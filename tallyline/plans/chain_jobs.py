@@ -44,20 +44,23 @@ def end_to_end_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB): the chain's report computed straight from the pages.
-# Records are numbered in extract order; text that the CSV stage turns from
-# empty into null is treated as null.
+# Records are numbered in extract order, copies of a page by their 32-bit counts
+# with null first; text that the CSV stage turns from empty into null is treated as null.
 CHAIN_REPORT_SQL = f"""
 WITH rec AS (
-  SELECT row_number() OVER (ORDER BY crawl_id, page_no, fetched_at, item, r.state, r.city, r.place_type,
-                            r.city_code, r.date, r.deaths, r.confirmed, r.estimated_population, r.death_rate) AS seq,
-         r.*
+  SELECT crawl_id, page_no, fetched_at, item, r.*
   FROM (SELECT crawl_id, page_no, fetched_at, generate_subscripts(results, 1) AS item, unnest(results) AS r
         FROM {sql.kept_pages()} k) x),
-t AS (
-  SELECT seq, NULLIF(state, '') AS state, {sql.strict_date('date')} AS date,
-         CASE WHEN deaths BETWEEN -2147483648 AND 2147483647 THEN CAST(deaths AS INTEGER) END AS deaths,
-         CASE WHEN confirmed BETWEEN -2147483648 AND 2147483647 THEN CAST(confirmed AS INTEGER) END AS confirmed
+counts AS (
+  SELECT * REPLACE (
+    CASE WHEN deaths BETWEEN -2147483648 AND 2147483647 THEN CAST(deaths AS INTEGER) END AS deaths,
+    CASE WHEN confirmed BETWEEN -2147483648 AND 2147483647 THEN CAST(confirmed AS INTEGER) END AS confirmed)
   FROM rec WHERE {sql.region_level()}),
+t AS (
+  SELECT row_number() OVER (ORDER BY crawl_id, page_no, fetched_at, item,
+                                     deaths NULLS FIRST, confirmed NULLS FIRST) AS seq,
+         NULLIF(state, '') AS state, {sql.strict_date('date')} AS date, deaths, confirmed
+  FROM counts),
 v AS (SELECT * FROM t WHERE state IS NOT NULL AND date IS NOT NULL),
 m AS (SELECT state, MAX(date) AS latest FROM v GROUP BY state),
 snap AS (SELECT v.* FROM v JOIN m ON v.state = m.state AND v.date = m.latest),

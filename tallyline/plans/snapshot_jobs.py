@@ -66,14 +66,15 @@ def arrived_snapshot(extract: DataFrame) -> DataFrame:
     """The latest snapshot of an extract without line numbers.
 
     Only the rows that survive are numbered (``seq``), in the order in which
-    their records arrived; the record's text breaks ties between copies.
+    their records arrived.  Copies of a page share that order; between them the
+    larger deaths, then the larger confirmed count comes last, null being smallest.
     """
     arrival = [n for n, _ in ARRIVAL_FIELDS]
     lines = parent_rows(extract).select(
         *arrival, "state", strict_date("date").alias("date"), F.col("deaths").alias("_deaths"), F.col("confirmed").alias("_confirmed"))
-    order = [(c, True) for c in (*arrival, "state", "date", "_deaths", "_confirmed")]
-    latest = with_position(latest_rows(lines, keys=("state",), order="date"), order, name="seq", kind="long")
-    return latest.select("seq", "state", *_typed_counts(), "date")
+    latest = latest_rows(lines, keys=("state",), order="date").select(*arrival, "state", *_typed_counts(), "date")
+    order = [*[(c, True) for c in (*arrival, "state")], F.asc_nulls_first("deaths"), F.asc_nulls_first("confirmed")]
+    return with_position(latest, order, name="seq", kind="long").select("seq", "state", "deaths", "confirmed", "date")
 
 
 def publish_latest_snapshot(extract: DataFrame, topic_dir: str) -> int:

@@ -58,7 +58,7 @@ def test_report_order_and_binary_ties(spark):
 
 
 def test_sort_descending_puts_null_measures_last(spark):
-    rows = sort_descending(_store(spark)).orderBy("position").collect()
+    rows = sort_descending(_store(spark)).collect()
     assert [r.position for r in rows] == list(range(1, 8))
     assert rows[-1].state == "BA"
 

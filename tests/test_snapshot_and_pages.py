@@ -155,6 +155,22 @@ def test_a_revised_value_in_a_second_publish_wins(spark, scratch):
     assert [r.deaths for r in read_store(spark, store).collect()] == [125]
 
 
+def test_of_page_copies_the_larger_count_wins(spark, scratch):
+    from datetime import datetime
+
+    from tallyline.plans.chain_jobs import run_chain
+    from tallyline.sources.pages_json import PAGE_SCHEMA
+
+    def page(*counts):
+        records = [(s, None, "state", None, "2021-01-01", d, c, None, None) for s, d, c in counts]
+        return (1, 1, 200, None, datetime(2021, 1, 2), records)
+
+    copies = [page(("AA", 9000, 1), ("BB", 7000, 5), ("CC", 6000, None)), page(("AA", 10000, 1), ("BB", None, 9), ("CC", 6000, 3))]
+    for n, pages in enumerate((copies, copies[::-1])):
+        report = run_chain(spark, spark.createDataFrame(pages, PAGE_SCHEMA), f"{scratch}/{n}", 5000).collect()
+        assert [(r.state, r.deaths, r.confirmed) for r in report] == [("AA", 10000, 1), ("BB", 7000, 5), ("CC", 6000, 3)]
+
+
 def test_the_extract_is_written_by_several_tasks(spark, scratch):
     import glob
 
@@ -163,7 +179,12 @@ def test_the_extract_is_written_by_several_tasks(spark, scratch):
 
     record = ("SP", None, "state", "35", "2021-01-01", 1, 2, 3, 0.5)
     pages = spark.createDataFrame([(c, 1, 200, None, None, [record]) for c in range(40)], PAGE_SCHEMA).repartition(4)
-    assert extract_crawl_to_csv(pages, f"{scratch}/csv").rows == 40
+    # So few rows would fit one task; Spark may join its small partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert extract_crawl_to_csv(pages, f"{scratch}/csv").rows == 40
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(glob.glob(f"{scratch}/csv/part-*")) > 1
 
 
