@@ -8,7 +8,7 @@ Spark session comes from the launcher's configuration.
     python -m tallyline consume  --topic TOPIC_DIR --store STORE_DIR [--base TABLE]
                                  --checkpoint DIR [--rejects DIR] [--every "30 seconds"]
     python -m tallyline query    --store STORE_DIR [--base TABLE] --threshold N [--save LOG_DIR]
-    python -m tallyline compact  --store STORE_DIR [--base TABLE]
+    python -m tallyline compact  --store STORE_DIR [--base TABLE] --out TABLE
 """
 
 from __future__ import annotations
@@ -42,10 +42,12 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--topic", required=True)
 
     for name, text in (("consume", "topic to the keyed store"), ("query", "threshold report over the store"),
-                       ("compact", "fold a store's batch writes into a new compacted table")):
+                       ("compact", "write the store with all its batch writes as one new table")):
         s = sub.add_parser(name, help=text)
         s.add_argument("--store", required=True)
         s.add_argument("--base", default=None, help="table the store's writes apply to")
+        if name == "compact":
+            s.add_argument("--out", required=True, help="the new table, a base for a later store")
         if name == "consume":
             s.add_argument("--topic", required=True)
             s.add_argument("--checkpoint", required=True)
@@ -88,8 +90,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.save:
             print(f"{run.saved} saved-query record(s) appended")
     else:
-        version = compact_store(spark, store_at(args.store, base=args.base))
-        print("nothing new to compact" if version is None else f"store compacted, version {version}")
+        compact_store(spark, store_at(args.store, base=args.base), args.out)
+        print(f"store written to {args.out}")
     return 0
 
 

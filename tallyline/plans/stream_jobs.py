@@ -1,67 +1,111 @@
-"""Streaming jobs: the consumer and its views, run to completion over the topic.
+"""Streaming jobs: the consumers and their tables, run to completion over the topic.
 
 Each job reads ``topic_messages`` where it lies, with a Structured Streaming query
-bounded by ``availableNow`` and a checkpoint, and returns what the stream wrote.
-Jobs about several batches publish the messages to a topic of several files first,
-as a producer would.
+and a checkpoint, and returns what the stream wrote.  Jobs that depend on arrival
+order, or on several batches, read it in ranges of ``seq``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyline.plans.store_jobs import STORE_OUTPUT
+from tallyline.plans import sql_parts as sql
+from tallyline.plans.report_jobs import DEATHS_THRESHOLD
+from tallyline.plans.store_jobs import STORE_OUTPUT, latest_per_state
 from tallyline.session import work_dir
-from tallyline.sources.store import StoreLocation, compact_store, read_compaction, read_store, store_at
+from tallyline.sources.store import StoreLocation, compact_store, read_store, read_table_of_store, store_at
 from tallyline.sources.tables import CASE_STORE, TOPIC_MESSAGES, read_table, table_path, table_pattern
-from tallyline.sources.topic import publish, topic_stream
-from tallyline.streaming.consumer import run_consumer
-from tallyline.streaming.latest_view import read_view
-from tallyline.streaming.outcomes import (
-    read_outcome_counts,
-    start_outcome_counts,
-    start_rejects_stream,
-    start_topic_copy,
+from tallyline.sources.topic import topic_stream
+from tallyline.streaming.consumer import apply_message_batch, run_consumer
+from tallyline.streaming.feeds import (
+    log_changes,
+    publish_keyed,
+    raise_alerts,
+    read_alerts,
+    read_changes,
+    read_keyed,
 )
+from tallyline.streaming.in_order import consume_in_order
+from tallyline.streaming.outcomes import read_outcome_counts, start_outcome_counts, start_rejects_stream
+
+# Even a short topic is read in several batches, so that what one leaves to the next is at work.
+LEAST_BATCHES = 3
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_stream(spark, table_pattern(tables_dir, TOPIC_MESSAGES))
 
 
-def ingest_into_store(stream: DataFrame, tables_dir: str, work: str, view: bool = False) -> StoreLocation:
-    """Consume ``stream`` onto ``case_store``; returns the store, kept under ``work``.
-
-    With ``view``, the consumer also keeps the latest record per state in ``<work>/latest``.
-    """
-    store = store_at(f"{work}/store", base=table_path(tables_dir, CASE_STORE))
-    run_consumer(stream, store, checkpoint=f"{work}/checkpoints/consumer", rejects_dir=f"{work}/rejects",
-                 view_dir=f"{work}/latest" if view else None)
-    return store
+def _store(tables_dir: str, work: str) -> StoreLocation:
+    return store_at(f"{work}/store", base=table_path(tables_dir, CASE_STORE))
 
 
-def _in_batches(spark: SparkSession, tables_dir: str, work: str, files: int) -> DataFrame:
-    publish(read_table(spark, tables_dir, TOPIC_MESSAGES), f"{work}/topic", files=files)
-    return topic_stream(spark, f"{work}/topic", max_files_per_trigger=1)
+def _ingest_in_order(messages: DataFrame, store: StoreLocation, work: str, least_batches: int = LEAST_BATCHES) -> None:
+    consume_in_order(messages, lambda batch, n: apply_message_batch(batch, n, store, f"{work}/rejects"),
+                     f"{work}/checkpoints/consumer", least_batches=least_batches)
 
 
 def stream_ingest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = ingest_into_store(_topic(spark, tables_dir), tables_dir, work_dir(spark, "ingest"))
+    """The store after the consumer has read the whole topic onto ``case_store``."""
+    work = work_dir(spark, "ingest")
+    store = _store(tables_dir, work)
+    run_consumer(_topic(spark, tables_dir), store, f"{work}/checkpoints/consumer", f"{work}/rejects")
     return read_store(spark, store).select(*STORE_OUTPUT)
 
 
 def stream_latest_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consumer's latest-record view after the topic is drained, in several batches."""
+    """Each state's latest record in the store that the consumer keeps up to date."""
     work = work_dir(spark, "latest-per-state")
-    ingest_into_store(_in_batches(spark, tables_dir, work, files=2), tables_dir, work, view=True)
-    return read_view(spark, f"{work}/latest")
+    store = _store(tables_dir, work)
+    _ingest_in_order(read_table(spark, tables_dir, TOPIC_MESSAGES), store, work)
+    return latest_per_state(read_store(spark, store))
 
 
 def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build a batch-wise store from several topic files, then compact it into one table."""
+    """Build a store of several batches, then write it as one table."""
     work = work_dir(spark, "compaction")
-    store = ingest_into_store(_in_batches(spark, tables_dir, work, files=4), tables_dir, work)
-    return read_compaction(spark, store, compact_store(spark, store)).select(*STORE_OUTPUT)
+    store = _store(tables_dir, work)
+    _ingest_in_order(read_table(spark, tables_dir, TOPIC_MESSAGES), store, work)
+    compact_store(spark, store, f"{work}/table")
+    return read_table_of_store(spark, f"{work}/table").select(*STORE_OUTPUT)
+
+
+def stream_restart_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store of a consumer that stopped halfway and was started again on its checkpoint.
+
+    The second run resumes after the last committed range and reads the rest.
+    """
+    work = work_dir(spark, "restart")
+    store, messages = _store(tables_dir, work), read_table(spark, tables_dir, TOPIC_MESSAGES)
+    low, high = messages.agg(F.min("seq"), F.max("seq")).first()
+    _ingest_in_order(messages.where(F.col("seq") <= ((low or 0) + (high or 0)) // 2), store, work, least_batches=2)
+    _ingest_in_order(messages, store, work, least_batches=2)
+    return read_store(spark, store).select(*STORE_OUTPUT)
+
+
+def store_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change that the topic's messages make to ``case_store``, one row per message."""
+    work = work_dir(spark, "change-feed")
+    log_changes(read_table(spark, tables_dir, TOPIC_MESSAGES), _store(tables_dir, work), f"{work}/changes",
+                f"{work}/checkpoints/changes", least_batches=LEAST_BATCHES)
+    return read_changes(spark, f"{work}/changes")
+
+
+def stream_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per state, at its first message above the deaths threshold."""
+    work = work_dir(spark, "alerts")
+    raise_alerts(read_table(spark, tables_dir, TOPIC_MESSAGES), DEATHS_THRESHOLD, f"{work}/alerts",
+                 f"{work}/checkpoints/alerts", least_batches=LEAST_BATCHES)
+    return read_alerts(spark, f"{work}/alerts")
+
+
+def keyed_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic under routing keys that keep the order of each record's updates."""
+    work = work_dir(spark, "keyed-topic")
+    publish_keyed(read_table(spark, tables_dir, TOPIC_MESSAGES), f"{work}/topic", f"{work}/checkpoints/topic",
+                  least_batches=LEAST_BATCHES)
+    return read_keyed(spark, f"{work}/topic").select("seq", "key", "value")
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +121,49 @@ def stream_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message read from the topic as a stream, from the earliest one."""
+    """Every message of the topic, read from the earliest in batches that follow ``seq``."""
     work = work_dir(spark, "message-source")
-    start_topic_copy(_topic(spark, tables_dir), f"{work}/messages", f"{work}/checkpoints/source").awaitTermination()
+
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        batch.select("seq", "key", "value").write.mode("overwrite").parquet(f"{work}/messages/batch_id={batch_id}")
+
+    consume_in_order(read_table(spark, tables_dir, TOPIC_MESSAGES), copy, f"{work}/checkpoints/source", least_batches=LEAST_BATCHES)
     return spark.read.parquet(f"{work}/messages").select("seq", "key", "value")
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name).
+
+def _value_before(m: str) -> str:
+    """The measure before a write: that of the latest earlier write that carries it (a write may carry null)."""
+    return f"""(SELECT arg_max(struct_pack(v := e.{m}), e.ord) FROM w e
+               WHERE e.state = w.state AND e.date = w.date AND e.ord < w.ord AND list_contains(e._present, '{m}')).v"""
+
+
+STORE_CHANGES_SQL = f"""
+WITH w AS (
+  SELECT {sql.BASE_SEQ} AS ord, NULL::BIGINT AS seq, state, date, deaths, confirmed, _present FROM case_store
+  UNION ALL
+  SELECT seq, seq, state, date, deaths, confirmed, _present FROM {sql.classified_messages()} c WHERE outcome = 'valid'),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY state, date ORDER BY ord) = 1 AS fresh,
+         {_value_before('deaths')} AS deaths_before, {_value_before('confirmed')} AS confirmed_before
+  FROM w),
+a AS (
+  SELECT *, CASE WHEN list_contains(_present, 'deaths') THEN deaths ELSE deaths_before END AS deaths_after,
+         CASE WHEN list_contains(_present, 'confirmed') THEN confirmed ELSE confirmed_before END AS confirmed_after
+  FROM b WHERE seq IS NOT NULL)
+SELECT seq, state, date, CASE WHEN fresh THEN 'insert' ELSE 'update' END AS action,
+       deaths_before, deaths_after, confirmed_before, confirmed_after
+FROM a WHERE fresh OR deaths_before IS DISTINCT FROM deaths_after OR confirmed_before IS DISTINCT FROM confirmed_after
+"""
+
+FIRST_ALERTS_SQL = f"""
+SELECT seq, state, date, deaths, confirmed FROM {sql.classified_messages()} c
+WHERE outcome = 'valid' AND deaths > {DEATHS_THRESHOLD}
+QUALIFY row_number() OVER (PARTITION BY state ORDER BY seq) = 1
+"""
+
+KEYED_TOPIC_SQL = f"""
+SELECT seq, CASE WHEN outcome = 'valid' THEN length(state) || ':' || state || date END AS key, value
+FROM {sql.classified_messages()} c
+"""

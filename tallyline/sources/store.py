@@ -1,35 +1,29 @@
-"""Keyed store layout: a base table, one folder of writes per streaming batch, and compactions.
+"""Keyed store layout: a base table and the folded writes of each streaming batch.
 
 ::
 
     <base>                                     the table the store started from (optional)
-    <root>/deltas/consumer=C/batch_id=N/       the folded writes of batch N of consumer C
-    <root>/compacted/version=V/data/           the whole store when compaction V was taken
-    <root>/compacted/version=V/done/           the batches it holds; written once ``data`` is complete
+    <root>/writes/consumer=C/batch_id=N/       the folded writes of batch N of consumer C
 
 A consumer is one streaming checkpoint: batch numbers start again at 0 with a new
 checkpoint, so each has a folder of its own.  A streaming batch writes only its
 own folded writes, overwriting its folder, so a replayed batch replaces rather
-than repeats itself and no batch rewrites the store.  Reading takes the latest
-finished compaction (or the base) and applies the batches it does not hold with
-the field-level merge.  Compaction folds all batches so far into a new folder
-while consumers keep writing; readers switch to it only once its ``done`` table
-exists.
+than repeats itself and no batch rewrites the store.  Reading applies all writes to
+the base with the field-level merge.  When they have become many, ``compact_store``
+writes the whole store as one table, the base of a new store.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
-import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyline.operators.store import (
+    KEY,
     STORE_COLUMNS,
     apply_patches,
     canonical_rows,
@@ -47,11 +41,8 @@ STORE_SCHEMA = T.StructType([
     T.StructField("deaths_seq", T.LongType()),
     T.StructField("confirmed_seq", T.LongType()),
 ])
-DELTA_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("consumer", T.StringType()), T.StructField("batch_id", T.LongType())])
-HELD_SCHEMA = "consumer string, batch_id long"
+WRITES_SCHEMA = T.StructType([*STORE_SCHEMA.fields, T.StructField("consumer", T.StringType()), T.StructField("batch_id", T.LongType())])
 DEFAULT_CONSUMER = "main"
-_VERSION_IN_PATH = re.compile(r"/version=([0-9]+)/done/")
-_BATCH_IN_PATH = re.compile(r"/consumer=([^/]+)/batch_id=(-?[0-9]+)/")
 
 
 @dataclass(frozen=True)
@@ -60,12 +51,8 @@ class StoreLocation:
     base: str | None = None
 
     @property
-    def deltas(self) -> str:
-        return f"{self.root}/deltas"
-
-    @property
-    def compacted(self) -> str:
-        return f"{self.root}/compacted"
+    def writes(self) -> str:
+        return f"{self.root}/writes"
 
 
 def store_at(root: str, base: str | None = None) -> StoreLocation:
@@ -75,63 +62,36 @@ def store_at(root: str, base: str | None = None) -> StoreLocation:
 
 def write_batch(rows: DataFrame, store: StoreLocation, batch_id: int, consumer: str = DEFAULT_CONSUMER) -> None:
     """Write (or replace) the folded writes of one batch of ``consumer``."""
-    rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store.deltas}/consumer={consumer}/batch_id={batch_id}")
+    rows.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store.writes}/consumer={consumer}/batch_id={batch_id}")
 
 
-def _listed(spark: SparkSession, path: str, schema) -> list[str]:
-    """Committed data files under ``path`` (a listing; no job runs)."""
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``; empty when nothing has been written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path).inputFiles()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return []
+            return spark.createDataFrame([], schema)
         raise
 
 
-def latest_compaction(spark: SparkSession, store: StoreLocation) -> int | None:
-    """The version of the latest finished compaction, if any."""
-    files = _listed(spark, store.compacted, HELD_SCHEMA)
-    return max((int(m.group(1)) for f in files if (m := _VERSION_IN_PATH.search(f))), default=None)
-
-
-def _held(spark: SparkSession, store: StoreLocation, version: int) -> dict[str, int]:
-    """The last batch of each consumer in a compaction: one row per checkpoint ever used."""
-    done = spark.read.schema(HELD_SCHEMA).parquet(f"{store.compacted}/version={version}/done")
-    return {r["consumer"]: r["batch_id"] for r in done.collect()}
-
-
-def _up_to(last: dict[str, int]) -> Column:
-    parts = [(F.col("consumer") == c) & (F.col("batch_id") <= n) for c, n in last.items()]
-    return functools.reduce(operator.or_, parts, F.lit(False))
-
-
-def read_store_rows(spark: SparkSession, store: StoreLocation, last: dict[str, int] | None = None) -> DataFrame:
+def read_store_rows(spark: SparkSession, store: StoreLocation, keys: DataFrame | None = None,
+                    before: tuple[str, int] | None = None) -> DataFrame:
     """Canonical store rows (with per-field ``seq``), one per key.
 
-    ``last`` limits the batches to each consumer's up to the given one; it must
-    cover all that the latest compaction holds.
+    With ``keys``, only the records of those keys.  With ``before``, a consumer and
+    a batch, the store as it was before that batch.
     """
-    version = latest_compaction(spark, store)
-    base = None
-    if version is not None:
-        base = spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/version={version}/data")
-    elif store.base:
-        base = stored_rows(spark.read.parquet(store.base))
-    deltas = None
-    if _listed(spark, store.deltas, DELTA_SCHEMA):
-        deltas = spark.read.schema(DELTA_SCHEMA).parquet(store.deltas)
-        if version is not None:
-            deltas = deltas.where(~_up_to(_held(spark, store, version)))
-        if last is not None:
-            deltas = deltas.where(_up_to(last))
-        deltas = deltas.select(*STORE_COLUMNS)
-    if base is None and deltas is None:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    if deltas is None:
-        return canonical_rows(base)
-    if base is None:
-        return fold_store_rows(deltas)
-    return apply_patches(base, deltas)
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if keys is None else rows.join(keys.select(*KEY), on=list(KEY), how="left_semi")
+
+    writes = read_if_exists(spark, store.writes, WRITES_SCHEMA)
+    if before is not None:
+        writes = writes.where(~((F.col("consumer") == before[0]) & (F.col("batch_id") >= before[1])))
+    writes = wanted(writes.select(*STORE_COLUMNS))
+    if store.base is None:
+        return fold_store_rows(writes)
+    return apply_patches(wanted(stored_rows(spark.read.parquet(store.base))), writes)
 
 
 def read_store(spark: SparkSession, store: StoreLocation) -> DataFrame:
@@ -139,33 +99,15 @@ def read_store(spark: SparkSession, store: StoreLocation) -> DataFrame:
     return public_view(read_store_rows(spark, store))
 
 
-def compact_store(spark: SparkSession, store: StoreLocation) -> int | None:
-    """Fold the store with all batches so far into a new compaction; returns its version, from 1.
+def compact_store(spark: SparkSession, store: StoreLocation, table: str) -> None:
+    """Write the whole store as one new table at ``table``; the old store stays as it is.
 
-    Nothing is rewritten or removed: the compaction goes to a new folder, and
-    readers use it once its ``done`` table is written.  Consumers may keep
-    writing batches meanwhile; they are applied on top.  Returns ``None`` when
-    there is nothing new to compact.
+    A later store can start from it (``store_at(new_root, base=table)``).  Writes
+    carry their ``seq``, so messages consumed again on top of it change nothing.
     """
-    last: dict[str, int] = {}
-    for file in _listed(spark, store.deltas, DELTA_SCHEMA):
-        if m := _BATCH_IN_PATH.search(file):
-            last[m.group(1)] = max(int(m.group(2)), last.get(m.group(1), -1))
-    latest = latest_compaction(spark, store)
-    if latest is not None:
-        held = _held(spark, store, latest)
-        if all(held.get(c, -1) >= n for c, n in last.items()):
-            return None
-        last = {c: max(last.get(c, -1), held.get(c, -1)) for c in {*last, *held}}
-    version = (latest or 0) + 1
-    target = f"{store.compacted}/version={version}"
-    read_store_rows(spark, store, last).write.mode("overwrite").parquet(f"{target}/data")
-    # A store without batches still gets a row, so that the table has a file.
-    held_rows = list(last.items()) or [(DEFAULT_CONSUMER, -1)]
-    spark.createDataFrame(held_rows, HELD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{target}/done")
-    return version
-
-
-def read_compaction(spark: SparkSession, store: StoreLocation, version: int) -> DataFrame:
-    """The public rows of one finished compaction."""
-    return public_view(spark.read.schema(STORE_SCHEMA).parquet(f"{store.compacted}/version={version}/data"))
+    read_store_rows(spark, store).write.parquet(table)
+
+
+def read_table_of_store(spark: SparkSession, table: str) -> DataFrame:
+    """The public rows of a table written by ``compact_store``."""
+    return public_view(canonical_rows(spark.read.schema(STORE_SCHEMA).parquet(table)))

@@ -7,8 +7,6 @@ their folder, so when a restart re-runs the last uncommitted batch the store
 and the rejects end up as if it ran once.  The checkpoint records which topic
 files each batch read, so a restart resumes after the last committed batch; a new
 checkpoint writes beside the older ones.  Bad messages never stop the stream.
-Optionally the consumer also keeps a view of each state's latest record
-(``streaming.latest_view``).
 """
 
 from __future__ import annotations
@@ -21,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.messages import OUTCOME_VALID, classify_messages
 from tallyline.operators.store import fold_store_rows, message_patches
 from tallyline.sources.store import DEFAULT_CONSUMER, StoreLocation, write_batch
-from tallyline.streaming.latest_view import claim_view, init_view, update_view
 
 # Spark sets this property, the same for every run on one checkpoint, while a batch is processed.
 QUERY_ID = "sql.streaming.queryId"
@@ -38,40 +35,31 @@ def valid_of(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == OUTCOME_VALID)
 
 
-def apply_message_batch(batch: DataFrame, batch_id: int, store: StoreLocation, rejects_dir: str | None = None,
-                        view_dir: str | None = None, consumer: str | None = None) -> None:
-    """Apply one batch of topic rows to the store (and the rejects table and latest view).
+def consumer_of(batch: DataFrame) -> str:
+    """The id of the checkpoint that ``batch`` belongs to, taken from the running query."""
+    return batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID) or DEFAULT_CONSUMER
+
 
-    ``consumer`` names the checkpoint the batch belongs to; within a stream it
-    is taken from the running query.
-    """
-    consumer = consumer or batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID) or DEFAULT_CONSUMER
+def apply_message_batch(batch: DataFrame, batch_id: int, store: StoreLocation, rejects_dir: str | None = None,
+                        consumer: str | None = None) -> None:
+    """Apply one batch of topic rows to the store (and the rejects table)."""
+    consumer = consumer or consumer_of(batch)
     classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rejects_dir:
             rejects_of(classified).write.mode("overwrite").parquet(f"{rejects_dir}/consumer={consumer}/batch_id={batch_id}")
-        folded = fold_store_rows(message_patches(valid_of(classified)))
-        write_batch(folded, store, batch_id, consumer)
-        if view_dir:
-            claim_view(batch.sparkSession, view_dir, consumer)
-            update_view(batch.sparkSession, folded, view_dir, batch_id)
+        write_batch(fold_store_rows(message_patches(valid_of(classified))), store, batch_id, consumer)
     finally:
         classified.unpersist()
 
 
 def start_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
                    rejects_dir: str | None = None, available_now: bool = True,
-                   processing_time: str | None = None, view_dir: str | None = None) -> StreamingQuery:
-    """Start consuming ``stream`` into ``store``; bounded when ``available_now``.
-
-    With ``view_dir``, the latest record per state is kept there as batches
-    arrive; a new checkpoint needs a new ``view_dir``.
-    """
-    if view_dir:
-        init_view(stream.sparkSession, store, view_dir)
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Start consuming ``stream`` into ``store``; bounded when ``available_now``."""
     writer = (
         stream.writeStream
-        .foreachBatch(lambda df, batch_id: apply_message_batch(df, batch_id, store, rejects_dir, view_dir))
+        .foreachBatch(lambda df, batch_id: apply_message_batch(df, batch_id, store, rejects_dir))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -82,9 +70,9 @@ def start_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
 
 
 def run_consumer(stream: DataFrame, store: StoreLocation, checkpoint: str,
-                 rejects_dir: str | None = None, view_dir: str | None = None) -> StreamingQuery:
+                 rejects_dir: str | None = None) -> StreamingQuery:
     """Consume everything available now, then stop."""
-    query = start_consumer(stream, store, checkpoint, rejects_dir, available_now=True, view_dir=view_dir)
+    query = start_consumer(stream, store, checkpoint, rejects_dir, available_now=True)
     query.awaitTermination()
     return query
 

@@ -57,14 +57,3 @@ def read_outcome_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     all_batches = spark.read.schema(COUNTS_SCHEMA).parquet(counts_dir)
     latest = all_batches.agg(F.max("batch_id").alias("batch_id"))
     return all_batches.join(latest, "batch_id").select("outcome", "messages")
-
-
-def start_topic_copy(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    """Copy ``seq, key, value`` of every message to a Parquet table, exactly once."""
-    return (
-        stream.select("seq", "key", "value").writeStream
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_dir)
-    )

@@ -48,11 +48,9 @@ def test_compact(spark, scratch, capsys):
     spark.createDataFrame([("SP", "2021-03-02", 1, 2, ["confirmed", "date", "deaths", "state"])],
                           "state string, date string, deaths int, confirmed int, _present array<string>"
                           ).write.parquet(f"{scratch}/base")
-    assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base"]) == 0
-    assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base"]) == 0
-    out = capsys.readouterr().out
-    assert "store compacted, version 1" in out and "nothing new to compact" in out
-    rows = read_store(spark, store_at(store_dir)).collect()
+    assert main(["compact", "--store", store_dir, "--base", f"{scratch}/base", "--out", f"{scratch}/new"]) == 0
+    assert "store written to" in capsys.readouterr().out
+    rows = read_store(spark, store_at(f"{scratch}/later", base=f"{scratch}/new")).collect()
     assert [(r.state, r.deaths, r.confirmed) for r in rows] == [("SP", 1, 2)]
 
 

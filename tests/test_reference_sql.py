@@ -69,6 +69,10 @@ CASES = [
     (sm.stream_rejects, mj.REJECTED_MESSAGES_SQL),
     (sm.stream_outcome_counts, mj.OUTCOME_COUNTS_SQL),
     (sm.store_compaction, st.MERGED_STORE_SQL),
+    (sm.stream_restart_resume, st.MERGED_STORE_SQL),
+    (sm.store_change_feed, sm.STORE_CHANGES_SQL),
+    (sm.stream_threshold_alerts, sm.FIRST_ALERTS_SQL),
+    (sm.keyed_topic_publish, sm.KEYED_TOPIC_SQL),
     (chain_jobs.end_to_end_report, chain_jobs.CHAIN_REPORT_SQL),
     (history_jobs.region_daily_changes, history_jobs.REGION_DAILY_CHANGES_SQL),
     (history_jobs.region_city_reconciliation, history_jobs.REGION_CITY_RECONCILIATION_SQL),

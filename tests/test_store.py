@@ -18,7 +18,7 @@ from tallyline.operators.store import (
     store_scan,
     upsert_merge,
 )
-from tallyline.sources.store import STORE_SCHEMA, read_store, store_at, write_batch
+from tallyline.sources.store import STORE_SCHEMA, read_store, read_store_rows, store_at, write_batch
 from tallyline.streaming.consumer import valid_of
 
 # Message bodies made up for the test (seq is the line number, from 1).
@@ -122,31 +122,24 @@ def test_empty_store_reads_empty(spark, scratch):
     assert spark.createDataFrame([], STORE_SCHEMA).count() == 0
 
 
-def test_compaction_is_used_only_when_finished_and_later_batches_apply(spark, scratch):
-    from tallyline.sources.store import compact_store, latest_compaction, read_compaction
+def test_a_store_goes_on_from_a_compacted_table(spark, scratch):
+    from tallyline.sources.store import compact_store, read_table_of_store
 
-    store = store_at(f"{scratch}/store")
-    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[:2]))), store, 0)
-    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[2:4], first=3))), store, 1)
-    assert compact_store(spark, store) == 1 and latest_compaction(spark, store) == 1
-    assert compact_store(spark, store) is None
-    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[4:], first=5))), store, 2)
-    assert _as_dict(read_store(spark, store)) == EXPECTED
-    assert len(_as_dict(read_compaction(spark, store, 1))) == 2
-    # A compaction whose marker is missing (still being written) is ignored.
-    spark.createDataFrame([], STORE_SCHEMA).write.parquet(f"{store.compacted}/version=2/data")
-    assert latest_compaction(spark, store) == 1
-    assert _as_dict(read_store(spark, store)) == EXPECTED
+    old = store_at(f"{scratch}/old")
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[:2]))), old, 0, "first")
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[2:4], first=3))), old, 1, "first")
+    compact_store(spark, old, f"{scratch}/table")
+    assert _as_dict(read_table_of_store(spark, f"{scratch}/table")) == _as_dict(read_store(spark, old))
+    new = store_at(f"{scratch}/new", base=f"{scratch}/table")
+    # A new checkpoint starts at batch 0 again and may bring old messages once more.
+    write_batch(fold_store_rows(_patches(_messages(spark))), new, 0, "second")
+    assert _as_dict(read_store(spark, new)) == EXPECTED
 
 
-def test_new_checkpoint_after_a_compaction_loses_nothing(spark, scratch):
-    from tallyline.sources.store import compact_store
-
+def test_reading_some_keys_and_an_earlier_state(spark, scratch):
     store = store_at(f"{scratch}/store")
-    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[:2]))), store, 0, "first")
-    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[2:4], first=3))), store, 1, "first")
-    assert compact_store(spark, store) == 1
-    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[4:], first=5))), store, 0, "second")
-    assert _as_dict(read_store(spark, store)) == EXPECTED
-    assert compact_store(spark, store) == 2
-    assert _as_dict(read_store(spark, store)) == EXPECTED
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[:2]))), store, 0)
+    write_batch(fold_store_rows(_patches(_messages(spark, BODIES[2:], first=3))), store, 1)
+    keys = spark.createDataFrame([("SP", "2021-03-02"), ("XX", "2021-03-02")], "state string, date string")
+    assert _as_dict(public_view(read_store_rows(spark, store, keys, before=("main", 1)))) == {
+        ("SP", "2021-03-02"): (120, 1100, ("confirmed", "date", "deaths", "state"))}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.messages import classify_messages
@@ -124,63 +123,3 @@ def test_batches_follow_publish_order(spark, scratch):
     seen.sort()
     assert [(lo, hi) for _, lo, hi in seen] == [(1, 3), (4, 7), (8, 12)]
     assert read_topic(spark, topic).count() == 12
-
-
-# Messages made up for the test: each region gets writes on, before and after its
-# stored latest date, an explicit null and an unparseable date.
-VIEW_BODIES = [
-    '{"state":"SP","date":"2021-03-02","deaths":125}',
-    '{"state":"SP","date":"2021-02-01","deaths":1}',
-    '{"state":"RJ","date":"2021-03-05","deaths":60,"confirmed":600}',
-    '{"state":"RJ","date":"2021-03-05","confirmed":null}',
-    '{"state":"MG","date":"2021-13-01","deaths":9}',
-    '{"state":"BA","date":"2021-01-01","deaths":3,"confirmed":30}',
-    '{"state":"SP","date":"2021-03-02","confirmed":1200}',
-    '{"state":"AM","date":"ontem","deaths":4}',
-]
-
-
-def _view_base(spark, path):
-    # A stored table made up for the test, with a never-set field and odd date text.
-    spark.createDataFrame([
-        ("SP", "2021-03-02", 120, 1100, ["state", "date", "deaths", "confirmed"]),
-        ("SP", "2021-03-01", 100, None, ["state", "date", "deaths"]),
-        ("RJ", "2021-03-01", 55, 510, ["state", "date", "deaths", "confirmed"]),
-        ("MG", "2021-02-28", None, 300, ["state", "date", "confirmed", "deaths"]),
-        ("AM", "2021-3-9", 7, 7, ["state", "date", "deaths", "confirmed"]),
-    ], "state string, date string, deaths int, confirmed int, _present array<string>").write.parquet(path)
-
-
-@pytest.mark.parametrize("full_every", [50, 2])
-def test_latest_view_follows_the_store_across_batches_and_replays(spark, scratch, monkeypatch, full_every):
-    from tallyline.plans.store_jobs import latest_per_state
-    from tallyline.streaming import latest_view
-    from tallyline.streaming.latest_view import read_view
-
-    monkeypatch.setattr(latest_view, "FULL_EVERY", full_every)
-    base = f"{scratch}/base"
-    _view_base(spark, base)
-    topic, ck, view = f"{scratch}/topic", f"{scratch}/ck", f"{scratch}/view"
-    store = store_at(f"{scratch}/store", base=base)
-
-    def publish_range(lo, hi):
-        publish(spark.createDataFrame([(i + 1, None, VIEW_BODIES[i]) for i in range(lo, hi)],
-                                      "seq long, key string, value string"), topic)
-
-    publish_range(0, 3)
-    run_consumer(topic_stream(spark, topic), store, ck, view_dir=view)
-    _drop_last_commit(ck)
-    publish_range(3, 6)
-    run_consumer(topic_stream(spark, topic), store, ck, view_dir=view)
-    publish_range(6, 8)
-    run_consumer(topic_stream(spark, topic), store, ck, view_dir=view)
-
-    got = {r.state: (r.date, r.deaths, r.confirmed) for r in read_view(spark, view).collect()}
-    want = {r.state: (r.date, r.deaths, r.confirmed) for r in latest_per_state(read_store(spark, store)).collect()}
-    assert got == want
-    assert got["SP"] == ("2021-03-02", 125, 1200)
-    assert got["RJ"] == ("2021-03-05", 60, None)
-    assert got["MG"] == ("2021-02-28", None, 300)
-    assert "AM" not in got
-    snapshots = sorted(os.listdir(f"{view}/snapshots"))
-    assert ("batch_id=1" in snapshots) == (full_every == 2)
