@@ -19,6 +19,7 @@ from tallyline.llm.pii import personal_data
 from tallyline.llm.quality_model import quality_scores
 from tallyline.llm.secret_ledger import secret_findings
 from tallyline.llm.toxicity import toxicity_scores
+from tallyline.llm.url_filter import url_verdicts
 from tallyline.llm.warc import read_archives, write_archives
 from tallyline.session import work_dir
 from tallyline.sources.tables import read_table
@@ -81,3 +82,8 @@ def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document."""
     return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages the URL rules allow or block."""
+    return url_verdicts(read_table(spark, tables_dir, "pages"))
