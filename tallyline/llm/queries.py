@@ -17,7 +17,9 @@ from tallyline.llm.packing import packed_pieces
 from tallyline.llm.perplexity import rule_verdicts
 from tallyline.llm.pii import personal_data
 from tallyline.llm.quality_model import quality_scores
+from tallyline.llm.ranked_search import best_documents
 from tallyline.llm.secret_ledger import secret_findings
+from tallyline.llm.spelling import spelling_forms
 from tallyline.llm.toxicity import toxicity_scores
 from tallyline.llm.url_filter import url_verdicts
 from tallyline.llm.warc import read_archives, write_archives
@@ -84,6 +86,16 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return personal_data(read_table(spark, tables_dir, "documents"))
 
 
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def word_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents, each with the more frequent word that it may be a misspelling of."""
+    return spelling_forms(read_table(spark, tables_dir, "documents"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return url_verdicts(read_table(spark, tables_dir, "pages"))
