@@ -9,6 +9,7 @@ API_PAGES = "api_pages"
 TOPIC_MESSAGES = "topic_messages"
 CASE_STORE = "case_store"
 SAVED_QUERIES = "saved_queries"
+REPEAT_CRAWLS = "repeat_crawls"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -12,7 +12,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("case_reports", "api_pages", "topic_messages", "case_store", "saved_queries")
+TABLES = ("case_reports", "api_pages", "topic_messages", "case_store", "saved_queries", "repeat_crawls")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

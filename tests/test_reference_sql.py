@@ -13,6 +13,7 @@ from tallyline.plans import (
     history_jobs,
     message_jobs as mj,
     place_jobs,
+    revision_jobs,
     report_jobs as rj,
     snapshot_jobs as sj,
     store_jobs as st,
@@ -83,6 +84,9 @@ CASES = [
     (gap_jobs.page_retry_list, gap_jobs.PAGE_RETRY_LIST_SQL),
     (place_jobs.extract_to_clean_table, place_jobs.CLEAN_TABLE_SQL),
     (place_jobs.worst_hit_cities, place_jobs.WORST_HIT_CITIES_SQL),
+    (revision_jobs.saved_report_drift, revision_jobs.SAVED_REPORT_DRIFT_SQL),
+    (revision_jobs.crawl_changes, revision_jobs.CRAWL_CHANGES_SQL),
+    (revision_jobs.region_spellings, revision_jobs.REGION_SPELLINGS_SQL),
 ]
 
 
