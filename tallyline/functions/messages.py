@@ -38,6 +38,9 @@ MEASURES = ("deaths", "confirmed")
 JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 SEAL = "seal"
+# Whether VARIANT values may come from objects that repeat a name.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
 _TYPED_MEASURES = T.StructType([T.StructField(m, T.IntegerType()) for m in MEASURES])
 
@@ -146,3 +149,31 @@ def classify_messages(messages: DataFrame, value: str = "value", keep=("seq",))
     return decoded.withColumn(
         "outcome", _outcome(F.col("state"), F.col("date"), F.col("malformed"))
     )
+
+
+# How the schema of a VARIANT value begins, for every JSON type but numbers.
+_KINDS = (("STRING", "string"), ("VOID", "null"), ("BOOLEAN", "boolean"), ("OBJECT", "object"), ("ARRAY", "array"))
+
+
+def message_fields(valid: DataFrame, value: str = "value", keep=("seq", "state", "date")) -> DataFrame:
+    """One row per field that a valid message holds, declared or not: ``keep``, ``place, field, kind, value``.
+
+    ``place`` is the field's position in the body; when a name repeats, the last one
+    counts.  ``value`` is the decoded text of a string, null for a JSON null, else JSON text.
+    Bodies with an object that repeats a name need a session in which
+    ``REPEATED_NAMES`` is true; elsewhere they give no rows.
+    """
+    body = F.col(value)
+    entries = F.arrays_zip(
+        F.map_entries(F.from_json(body, "map<string,variant>", JSON_READ_OPTIONS)).alias("typed"),
+        F.map_values(F.from_json(body, _TEXT_MAP, JSON_READ_OPTIONS)).alias("text"),
+    )
+    schema = F.schema_of_variant("_e.typed.value")
+    kind = F.lit("number")
+    for prefix, name in _KINDS:
+        kind = F.when(schema.startswith(prefix), F.lit(name)).otherwise(kind)
+    fields = valid.select(*keep, F.posexplode(entries).alias("place", "_e")).select(
+        *keep, "place", F.col("_e.typed.key").alias("field"), kind.alias("kind"), F.col("_e.text").alias("_text"), "_e")
+    # The text of a fraction has passed through a double; the typed value keeps its digits.
+    is_fraction = (F.col("kind") == "number") & ~F.col("_text").rlike(r"\A-?[0-9]+\z")
+    return fields.select(*keep, "place", "field", "kind", F.when(is_fraction, F.to_json("_e.typed.value")).otherwise(F.col("_text")).alias("value"))

@@ -32,7 +32,7 @@ def counts_above(values: DataFrame, thresholds: DataFrame) -> DataFrame:
     # The upper neighbour of each lower half on the way down to the threshold; below the range it is everything.
     wanted = (
         thresholds.select("threshold").distinct()
-        .withColumn("place", F.greatest("threshold", F.lit(LOWEST - 1)) - F.lit(LOWEST))
+        .withColumn("place", F.least(F.greatest("threshold", F.lit(LOWEST - 1)), F.lit(HIGHEST)) - F.lit(LOWEST))
         .select("threshold", F.explode_outer(F.expr(
             f"CASE WHEN place < 0 THEN array(struct({LEVELS} AS level, 0L AS part)) WHEN threshold < {HIGHEST} THEN "
             f"transform(filter({parts}, p -> p.part % 2 = 0 AND p.level < {LEVELS}), p -> struct(p.level AS level, p.part + 1 AS part)) END"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.messages import REPEATED_NAMES
 from tallyline.plans import sql_parts as sql
 from tallyline.plans.report_jobs import DEATHS_THRESHOLD
 from tallyline.plans.store_jobs import STORE_OUTPUT, latest_per_state
@@ -24,7 +25,9 @@ from tallyline.streaming.feeds import (
     raise_alerts,
     read_alerts,
     read_changes,
+    read_fields,
     read_keyed,
+    store_all_fields,
 )
 from tallyline.streaming.in_order import consume_in_order
 from tallyline.streaming.outcomes import read_outcome_counts, start_outcome_counts, start_rejects_stream
@@ -100,6 +103,16 @@ def stream_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_alerts(spark, f"{work}/alerts")
 
 
+def stream_all_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the topic's messages ever set, one row per record and field."""
+    work = work_dir(spark, "all-fields")
+    tolerant = spark.newSession()  # the setting below must not reach the caller's queries
+    tolerant.conf.set(REPEATED_NAMES, "true")
+    store_all_fields(read_table(tolerant, tables_dir, TOPIC_MESSAGES), f"{work}/fields", f"{work}/checkpoints/fields",
+                     least_batches=LEAST_BATCHES)
+    return read_fields(spark, f"{work}/fields")
+
+
 def keyed_topic_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic under routing keys that keep the order of each record's updates."""
     work = work_dir(spark, "keyed-topic")

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.messages import OUTCOME_VALID, classify_messages
+from tallyline.functions.messages import OUTCOME_VALID, classify_messages, message_fields
 from tallyline.operators.changes import ALERT_COLUMNS, CHANGE_COLUMNS, first_alerts, routing_key, store_changes
 from tallyline.operators.store import fold_store_rows, message_patches
 from tallyline.sources.store import StoreLocation, read_if_exists, read_store_rows, write_batch
@@ -21,6 +21,7 @@ from tallyline.streaming.in_order import BATCH_MESSAGES, consume_in_order
 CHANGES_SCHEMA = ("seq long, state string, date string, action string, deaths_before int, deaths_after int, "
                   "confirmed_before int, confirmed_after int")
 ALERTS_SCHEMA = "seq long, state string, date string, deaths int, confirmed int, consumer string, batch_id long"
+FIELDS_SCHEMA = "state string, date string, field string, kind string, value string, seq long"
 TOPIC_PARTITIONS = 64
 
 
@@ -97,3 +98,29 @@ def publish_keyed(messages: DataFrame, topic_dir: str, checkpoint: str, partitio
 
 def read_keyed(spark: SparkSession, topic_dir: str) -> DataFrame:
     return read_if_exists(spark, topic_dir, "seq long, key string, value string, partition int")
+
+
+def _latest_fields(fields: DataFrame, order) -> DataFrame:
+    """Per record and field, the kind and value of its latest write, and that write's ``seq``."""
+    latest = fields.groupBy("state", "date", "field").agg(
+        F.max_by(F.struct("kind", "value"), order).alias("_last"), F.max("seq").alias("seq"))
+    return latest.select("state", "date", "field", "_last.kind", "_last.value", "seq")
+
+
+def store_all_fields(messages: DataFrame, fields_dir: str, checkpoint: str,
+                     most: int = BATCH_MESSAGES, least_batches: int = 1) -> None:
+    """Keep every field that valid messages set, whatever its name or type, merged field by field.
+
+    Each batch writes the fields it sets, folded to one row each; an explicit null is a
+    value, and a field that a message lacks stays as it was.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fields = message_fields(valid_of(classify_messages(batch))).where(~F.col("field").isin("state", "date"))
+        _latest_fields(fields, F.struct("seq", "place")).write.mode("overwrite").parquet(_folder(fields_dir, batch, batch_id))
+
+    consume_in_order(messages, handle, checkpoint, most, least_batches)
+
+
+def read_fields(spark: SparkSession, fields_dir: str) -> DataFrame:
+    """The store in long form, one row per record and field ever set: ``state, date, field, kind, value``."""
+    return _latest_fields(read_if_exists(spark, fields_dir, FIELDS_SCHEMA), F.col("seq")).drop("seq")
