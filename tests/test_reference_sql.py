@@ -85,6 +85,7 @@ CASES = [
     (place_jobs.extract_to_clean_table, place_jobs.CLEAN_TABLE_SQL),
     (place_jobs.worst_hit_cities, place_jobs.WORST_HIT_CITIES_SQL),
     (revision_jobs.saved_report_drift, revision_jobs.SAVED_REPORT_DRIFT_SQL),
+    (revision_jobs.saved_report_audit, revision_jobs.SAVED_REPORT_AUDIT_SQL),
     (revision_jobs.crawl_changes, revision_jobs.CRAWL_CHANGES_SQL),
     (revision_jobs.region_spellings, revision_jobs.REGION_SPELLINGS_SQL),
 ]
