@@ -5,8 +5,9 @@ taken as often as its source's target asks for: the whole number surely, the res
 as a probability.  The cube method turns these probabilities into decisions: it
 moves them at random along directions that keep the expected number of words
 and of documents, until all but a few are 0 or 1.  Blocks of documents move side
-by side, what they leave undecided moves again together, and the last few are
-rounded to come closest to the expected words.
+by side, and what they leave undecided moves again together.  In the end a few are
+left, often large ones.  They are rounded, and decisions of the last block are turned
+around, singly or in pairs, as long as that brings the source closer to its expected words.
 """
 
 from __future__ import annotations
@@ -65,9 +66,10 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
 def move_chances(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generator, land: bool) -> np.ndarray:
     """``chances`` moved to 0 or 1, keeping their sum and the expected total of ``sizes``.
 
-    Up to two stay undecided, unless ``land`` is set: then they are rounded so
-    that the total comes closest to what was expected.
+    Up to two stay undecided, unless ``land`` is set: then they are rounded, and
+    others turned around, so that the total comes close to what was expected.
     """
+    total = sizes @ chances
     chances, open_ = chances.astype(float), []
     draws = rng.random(3 * len(chances) + 3)
     waiting = iter(range(len(chances)))
@@ -89,9 +91,23 @@ def move_chances(sizes: np.ndarray, chances: np.ndarray, rng: np.random.Generato
         own = sizes[open_].astype(float)
         expected = own @ chances[open_]
         chances[open_] = min(itertools.product((0.0, 1.0), repeat=len(open_)), key=lambda x: abs(own @ np.array(x) - expected))
+        chances = _closer(sizes, chances, total)
     return chances
 
 
+def _closer(sizes: np.ndarray, chances: np.ndarray, total: float) -> np.ndarray:
+    """Decisions ``chances`` with those turned around that bring the taken ``sizes`` closer to ``total``."""
+    while True:
+        missing = total - sizes @ chances
+        gain = sizes * (1 - 2 * chances)  # what turning each one around adds
+        pairs = gain[:, None] + gain[None, :]
+        np.fill_diagonal(pairs, gain)  # one alone
+        i, j = np.unravel_index(np.abs(missing - pairs).argmin(), pairs.shape)
+        if abs(missing - pairs[i, j]) >= abs(missing) - 1e-6:
+            return chances
+        chances[[i, j]] = 1 - chances[[i, j]]
+
+
 def _mover(seed: int, land: bool):
     def move(table: pa.Table) -> pa.Table:
         order = table.sort_by([("_order", "ascending"), ("size", "ascending"), ("copies", "ascending")])

@@ -119,3 +119,14 @@ def test_packing_covers_every_token_once(spark):
         assert at <= 2048
     assert len(sequences) <= 1.1 * sum(r.length for r in rows) / 2048 + 1
     assert packed_pieces(docs.limit(0), path).count() == 0
+
+
+def test_one_large_document_does_not_move_a_small_source(spark):
+    rng = random.Random(9)
+    rows = [(k, "w " * (9_000 if k == 0 else rng.randrange(1, 400)), source, -1) for source in "ab" for k in range(60)]
+    docs = spark.createDataFrame([(i, *r[1:]) for i, r in enumerate(rows)], DOCS)
+    taken, target = defaultdict(int), {}
+    for i, r in enumerate(sorted(mixed_sizes(docs).collect(), key=lambda r: r.doc_id)):
+        taken[rows[i][2]] += r.taken
+        target[rows[i][2]] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.001 * target[s] for s in target)
