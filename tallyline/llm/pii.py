@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,9 +38,10 @@ _ODD_LETTERS = re.compile(f"[{re.escape(''.join(LOOKALIKES))}{INVISIBLE}]")
 _DIGIT_WORD = "|".join(SPELLED)
 _DIGIT_RUN = re.compile(rf"\b(?:{_DIGIT_WORD}|[0-9]+)(?:[ .-]{{1,2}}(?:{_DIGIT_WORD}|[0-9]+))+\b", re.IGNORECASE)
 _ONE_DIGIT = re.compile(_DIGIT_WORD, re.IGNORECASE)
-_BRACKETED = re.compile(r" {0,2}[\[({] {0,2}(at|dot) {0,2}[\])}] {0,2}", re.IGNORECASE)
-#: The part of a bracketed word that is quick to search for.
-_BRACKETED_SIGN = re.compile(r"[\[({] {0,2}(?:at|dot) {0,2}[\])}]", re.IGNORECASE)
+_BRACKETED = re.compile(r" {0,2}[\[({] {0,2}(at|dot|@|\.) {0,2}[\])}] {0,2}", re.IGNORECASE)
+_SIGNS = {"at": "@", "dot": ".", "@": "@", ".": "."}
+#: The part of a bracketed word or sign that is quick to search for.
+_BRACKETED_SIGN = re.compile(r"[\[({] {0,2}(?:at|dot|@|\.) {0,2}[\])}]", re.IGNORECASE)
 
 
 def _sign(word: str, sign: str) -> str:
@@ -50,7 +51,7 @@ def _sign(word: str, sign: str) -> str:
 
 _SPOKEN_DOT = re.compile(_sign("dot", "."), re.IGNORECASE)
 _SPOKEN = re.compile(
-    rf"(?<![^\s,;:)\]}}])[A-Za-z0-9._%+-]{{1,64}}+({_sign('at', '@')})[A-Za-z0-9-]{{1,63}}+((?:{_SPOKEN_DOT.pattern}[A-Za-z0-9-]{{1,63}}+){{1,4}})", re.IGNORECASE
+    rf"(?<![^\s,;:()\[\]{{}}<>\"'])[A-Za-z0-9._%+-]{{1,64}}+({_sign('at', '@')})[A-Za-z0-9-]{{1,63}}+((?:{_SPOKEN_DOT.pattern}[A-Za-z0-9-]{{1,63}}+){{1,4}})", re.IGNORECASE
 )
 
 
@@ -162,24 +163,28 @@ def undisguised(text: str) -> Transducer | None:
             changes += [(*m.span(1), "@")] if m[1] != "@" else []
             changes += [(m.start(2) + d.start(), m.start(2) + d.end(), ".") for d in disguised]
         plain.replace(changes)
-        signs = {"at": "@", "dot": "."}
-        plain.replace([(*m.span(), signs[m[1].lower()]) for m in _BRACKETED.finditer(plain.text)])
+        plain.replace([(*m.span(), _SIGNS[m[1].lower()]) for m in _BRACKETED.finditer(plain.text)])
     return plain
 
 
 def find_personal_data(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Spans written plainly, and all spans: those plus disguised ones that overlap none of their kind."""
+    """Spans written plainly, and all spans: those plus disguised ones.
+
+    A disguised span that meets plain ones of its kind counts only if it holds them
+    whole and reaches further, as where a look-alike letter cuts an address short.
+    """
     base = find_identifiers(text)
     plain = undisguised(text)
     if plain is None or plain.text == text:
         return base, base
-    every = list(base)
+    every = set(base)
     taken = {k: [(s, e) for kind, s, e in base if kind == k] for k in range(len(KINDS))}
     for kind, start, end in find_identifiers(plain.text):
         start, end = plain.source(start, end)
-        near = bisect_right(taken[kind], (end - 1, len(text) + 1)) - 1
-        if near < 0 or taken[kind][near][1] <= start:
-            every.append((kind, start, end))
+        first = bisect_right(taken[kind], start, key=lambda span: span[1])
+        met = taken[kind][first:bisect_left(taken[kind], end, key=lambda span: span[0])]
+        if not met or (start <= met[0][0] and met[-1][1] <= end):
+            every.add((kind, start, end))
     return base, sorted(every)
 
 
