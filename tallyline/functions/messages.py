@@ -42,7 +42,6 @@ SEAL = "seal"
 REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 _TEXT_MAP = T.MapType(T.StringType(), T.StringType())
-_TYPED_MEASURES = T.StructType([T.StructField(m, T.IntegerType()) for m in MEASURES])
 
 OUTCOME_VALID = "valid"
 OUTCOME_MALFORMED = "malformed"
@@ -55,63 +54,44 @@ def encode_json(cols=("state", "deaths", "confirmed", "date")) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+# The expressions below are SQL text: one parse each, where a tree of column calls costs a round trip per node.
+_OPTIONS = "map(" + ", ".join(f"'{k}', '{v}'" for k, v in JSON_READ_OPTIONS.items()) + ")"
+
+
 def _parsed(messages: DataFrame, value: str, keep) -> DataFrame:
     """``keep`` columns plus ``_fields`` (text map) and ``_typed`` (integer measures).
 
+    The parser stops after the first complete value, so text after an object
+    would go unnoticed.  The body is therefore read as the first of two objects in
+    an array; the second holds the body's own hash.  Anything after the body breaks
+    the array or its length, and no body can hold its own hash to forge the second object.
+
     The two parses sit in a one-row generator so that each body is parsed
     once: Catalyst can neither push a filter on the decoded fields below a
     generator nor inline the parse into every expression that uses it.
     """
-    body = F.col(value)
-    typed = F.from_json(body, _TYPED_MEASURES, JSON_READ_OPTIONS).alias("_typed")
-    sealed = messages.select(*keep, F.inline(F.array(F.struct(_sealed_fields(body).alias("_sealed"), typed))))
-    whole = (F.size("_sealed") == 2) & (F.try_element_at("_sealed", F.lit(2))[SEAL] == _seal(body))
-    return sealed.select(*keep, F.when(whole, F.try_element_at("_sealed", F.lit(1))).alias("_fields"), "_typed")
+    seal = f"string(xxhash64(`{value}`))"
+    array = f"""concat('[', `{value}`, ',{{"{SEAL}":"', {seal}, '"}}]')"""
+    parses = (f"inline(array(struct(from_json({array}, 'array<map<string,string>>', {_OPTIONS}) AS _sealed, "
+              f"from_json(`{value}`, '{', '.join(f'{m} INT' for m in MEASURES)}', {_OPTIONS}) AS _typed)))")
+    whole = f"size(_sealed) = 2 AND element_at(_sealed, 2)['{SEAL}'] = {seal}"
+    names = [f"`{k}`" for k in keep]
+    return messages.selectExpr(*names, parses).selectExpr(
+        *names, f"CASE WHEN {whole} THEN element_at(_sealed, 1) END AS _fields", "_typed")
 
 
-def _seal(body: Column) -> Column:
-    return F.xxhash64(body).cast("string")
-
-
-def _sealed_fields(body: Column) -> Column:
-    """``body`` read as the first of two objects in an array; the second holds the body's own hash.
-
-    The parser stops after the first complete value, so text after an object
-    would go unnoticed.  Here anything after it breaks the array or its length,
-    and no body can hold its own hash to forge the second object.
-    """
-    text = F.concat(F.lit("["), body, F.lit(f',{{"{SEAL}":"'), _seal(body), F.lit('"}]'))
-    return F.from_json(text, T.ArrayType(_TEXT_MAP), JSON_READ_OPTIONS)
+def _text(name: str) -> str:
+    """Text of the field ``name``; when the body repeats it, which is rare, its last occurrence is searched for."""
+    last = f"try_element_at(filter(map_entries(_fields), e -> e.key = '{name}'), -1).value"
+    return f"CASE WHEN size(_fields) <> size(array_distinct(map_keys(_fields))) THEN {last} ELSE _fields['{name}'] END"
 
 
-def _number_as_written(text: Column, body: Column, name: str) -> Column:
+def _as_written(text: str, value: str, name: str) -> str:
     """``text``, or where it is a number with a fraction or exponent, its digits as the body has them."""
-    written = F.regexp_extract(body, rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
-    is_fraction = text.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & (written.try_cast("double") == text.try_cast("double"))
-    return F.when(is_fraction, written).otherwise(text)
-
-
-def _last(fields: Column, name: str) -> Column:
-    """Text of the last occurrence of ``name`` in the parsed object (later keys win)."""
-    return F.try_element_at(F.filter(F.map_entries(fields), lambda e: e["key"] == name), F.lit(-1))["value"]
-
-
-def _field_texts() -> Column:
-    """``malformed``, ``_present`` and the text of each key field, from the parsed body."""
-    fields, typed = F.col("_fields"), F.col("_typed")
-    keys = F.map_keys(fields)
-    # A body that repeats a key is rare; only then is the last occurrence searched for.
-    repeats_a_key = F.size(keys) != F.size(F.array_distinct(keys))
-    text = {name: F.when(repeats_a_key, _last(fields, name)).otherwise(fields[name]) for name in MESSAGE_FIELDS}
-    bad_measure = F.lit(False)
-    for m in MEASURES:
-        bad_measure = bad_measure | (text[m].isNotNull() & typed[m].isNull())
-    # The field names in sorted order that occur as keys, each once.
-    present = F.array_intersect(F.array(*[F.lit(n) for n in MESSAGE_FIELDS]), keys)
-    return F.struct(
-        (fields.isNull() | bad_measure).alias("malformed"), present.alias("_names"),
-        text["state"].alias("_state"), text["date"].alias("_date"),
-    )
+    digits = rf"""r'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]'"""
+    written = f"regexp_extract(`{value}`, {digits}, 1)"
+    is_fraction = rf"{text} RLIKE r'\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z' AND try_cast({written} AS DOUBLE) = try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN {is_fraction} THEN {written} ELSE {text} END"
 
 
 def decode_messages(messages: DataFrame, value: str = "value", keep=("seq",)) -> DataFrame:
@@ -120,35 +100,23 @@ def decode_messages(messages: DataFrame, value: str = "value", keep=("seq",)) ->
     For malformed bodies every decoded column is null.
     """
     kept = (*keep, value) if value not in keep else keep
+    bad_measure = " OR ".join(f"(({_text(m)}) IS NOT NULL AND _typed.{m} IS NULL)" for m in MEASURES)
+    # The field names in sorted order that occur as keys, each once.
+    present = f"array_intersect(array({', '.join(map(repr, MESSAGE_FIELDS))}), map_keys(_fields))"
     # A one-row generator again, so that the columns below share one look at the parsed map.
-    texts = _parsed(messages, value, kept).select(*kept, "_typed", F.inline(F.array(_field_texts())))
-    ok, body = ~F.col("malformed"), F.col(value)
-    return texts.select(
-        *keep, "malformed",
-        F.when(ok, _number_as_written(F.col("_state"), body, "state")).alias("state"),
-        F.when(ok, _number_as_written(F.col("_date"), body, "date")).alias("date"),
-        *[F.when(ok, F.col("_typed")[m]).alias(m) for m in MEASURES],
-        F.when(ok, F.col("_names")).alias("_present"),
-    )
-
-
-def _outcome(decoded_state: Column, decoded_date: Column, malformed: Column) -> Column:
-    missing = F.lit(False)
-    for k in (decoded_state, decoded_date):
-        missing = missing | k.isNull() | (k == "")
-    return (
-        F.when(malformed, F.lit(OUTCOME_MALFORMED))
-        .when(missing, F.lit(OUTCOME_MISSING_KEY))
-        .otherwise(F.lit(OUTCOME_VALID))
-    )
+    texts = _parsed(messages, value, kept).selectExpr(
+        *[f"`{k}`" for k in kept], "_typed",
+        f"inline(array(struct(_fields IS NULL OR {bad_measure} AS malformed, {present} AS _names, {_text('state')} AS _state, {_text('date')} AS _date)))")
+    fields = {"state": _as_written("_state", value, "state"), "date": _as_written("_date", value, "date"),
+              **{m: f"_typed.{m}" for m in MEASURES}, "_present": "_names"}
+    return texts.selectExpr(*[f"`{k}`" for k in keep], "malformed", *[f"CASE WHEN NOT malformed THEN {e} END AS {n}" for n, e in fields.items()])
 
 
 def classify_messages(messages: DataFrame, value: str = "value", keep=("seq",)) -> DataFrame:
     """Decoded messages plus ``outcome`` (valid, malformed or missing_key) and the raw body."""
-    decoded = decode_messages(messages, value=value, keep=(*keep, value))
-    return decoded.withColumn(
-        "outcome", _outcome(F.col("state"), F.col("date"), F.col("malformed"))
-    )
+    outcome = (f"CASE WHEN malformed THEN '{OUTCOME_MALFORMED}' WHEN state IS NULL OR state = '' OR date IS NULL OR date = '' "
+               f"THEN '{OUTCOME_MISSING_KEY}' ELSE '{OUTCOME_VALID}' END AS outcome")
+    return decode_messages(messages, value=value, keep=(*keep, value)).selectExpr("*", outcome)
 
 
 # How the schema of a VARIANT value begins, for every JSON type but numbers.

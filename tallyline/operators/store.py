@@ -56,43 +56,39 @@ def stored_rows(store: DataFrame) -> DataFrame:
     return store.select(*out, F.col("_present"), *seqs)
 
 
+def _has_sql(field: str, names: str = "_present") -> str:
+    return f"coalesce(array_contains({names}, '{field}'), false)"
+
+
 def message_patches(valid: DataFrame) -> DataFrame:
     """Canonical store rows from valid decoded messages (``seq``, fields, ``_present``)."""
-    seqs = [F.when(_has(m), F.col("seq")).cast("long").alias(f"{m}_seq") for m in MEASURES]
-    return valid.select(
-        "state", "date",
-        *[F.when(_has(m), F.col(m)).cast("int").alias(m) for m in MEASURES],
-        "_present",
-        *seqs,
-    )
+    return valid.selectExpr(
+        *KEY, *[f"int(CASE WHEN {_has_sql(m)} THEN {m} END) AS {m}" for m in MEASURES], "_present",
+        *[f"bigint(CASE WHEN {_has_sql(m)} THEN seq END) AS {m}_seq" for m in MEASURES])
+
 
+# The public names of the fields ever set, in sorted order.
+_PRESENT_NAMES = """array_compact(array(
+    CASE WHEN confirmed_seq IS NOT NULL THEN 'confirmed' END, CASE WHEN _has_date THEN 'date' END,
+    CASE WHEN deaths_seq IS NOT NULL THEN 'deaths' END, CASE WHEN _has_state THEN 'state' END)) AS _present"""
 
-def _present_names() -> Column:
-    return F.array_compact(F.array(
-        F.when(F.col("confirmed_seq").isNotNull(), F.lit("confirmed")),
-        F.when(F.col("_has_date"), F.lit("date")),
-        F.when(F.col("deaths_seq").isNotNull(), F.lit("deaths")),
-        F.when(F.col("_has_state"), F.lit("state")),
-    )).alias("_present")
+
+def _canonical(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*KEY, *MEASURES, _PRESENT_NAMES, *[f"{m}_seq" for m in MEASURES])
 
 
 def canonical_rows(rows: DataFrame) -> DataFrame:
     """Canonical rows already unique per key, normalised row by row like ``fold_store_rows``."""
-    return rows.select(
-        *KEY, *MEASURES, "deaths_seq", "confirmed_seq",
-        _has("state").alias("_has_state"), _has("date").alias("_has_date"),
-    ).select(*KEY, *MEASURES, _present_names(), "deaths_seq", "confirmed_seq")
+    return _canonical(rows.selectExpr("*", f"{_has_sql('state')} AS _has_state", f"{_has_sql('date')} AS _has_date"))
 
 
 def fold_store_rows(rows: DataFrame) -> DataFrame:
     """Merge canonical rows into one row per key: the latest write per field wins."""
-    folded = rows.groupBy(*KEY).agg(
-        *[F.max_by(m, f"{m}_seq").alias(m) for m in MEASURES],
-        *[F.max(f"{m}_seq").alias(f"{m}_seq") for m in MEASURES],
-        F.bool_or(_has("state")).alias("_has_state"),
-        F.bool_or(_has("date")).alias("_has_date"),
-    )
-    return folded.select(*KEY, *MEASURES, _present_names(), "deaths_seq", "confirmed_seq")
+    return _canonical(rows.groupBy(*KEY).agg(*map(F.expr, [
+        *[f"max_by({m}, {m}_seq) AS {m}" for m in MEASURES],
+        *[f"max({m}_seq) AS {m}_seq" for m in MEASURES],
+        *[f"bool_or({_has_sql(k)}) AS _has_{k}" for k in KEY],
+    ])))
 
 
 def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
@@ -103,24 +99,14 @@ def apply_patches(base: DataFrame, patches: DataFrame) -> DataFrame:
     with its key's writes field by field (the higher ``seq`` wins), and keys
     the base lacks are inserted.
     """
-    writes = fold_store_rows(patches).select(
-        *KEY,
-        *[F.col(c).alias(f"_w{c}") for c in (*MEASURES, "deaths_seq", "confirmed_seq", "_present")],
-    )
-    joined = base.join(writes, on=list(KEY), how="full")
+    writes = fold_store_rows(patches).selectExpr(
+        *KEY, *[f"{c} AS _w{c}" for c in (*MEASURES, "deaths_seq", "confirmed_seq", "_present")])
     merged = []
     for m in MEASURES:
-        new_seq, old_seq = F.col(f"_w{m}_seq"), F.col(f"{m}_seq")
-        take_new = new_seq.isNotNull() & (old_seq.isNull() | (new_seq >= old_seq))
-        merged.append(F.when(take_new, F.col(f"_w{m}")).otherwise(F.col(m)).alias(m))
-        merged.append(F.when(take_new, new_seq).otherwise(old_seq).alias(f"{m}_seq"))
-    has = {
-        f: _has(f) | F.coalesce(F.array_contains("_w_present", f), F.lit(False))
-        for f in ("state", "date")
-    }
-    return joined.select(
-        *KEY, *merged, has["state"].alias("_has_state"), has["date"].alias("_has_date"),
-    ).select(*KEY, *MEASURES, _present_names(), "deaths_seq", "confirmed_seq")
+        newer = f"_w{m}_seq IS NOT NULL AND ({m}_seq IS NULL OR _w{m}_seq >= {m}_seq)"
+        merged += [f"CASE WHEN {newer} THEN _w{c} ELSE {c} END AS {c}" for c in (m, f"{m}_seq")]
+    has = [f"{_has_sql(k)} OR {_has_sql(k, '_w_present')} AS _has_{k}" for k in KEY]
+    return _canonical(base.join(writes, on=list(KEY), how="full").selectExpr(*KEY, *merged, *has))
 
 
 def public_view(rows: DataFrame) -> DataFrame:

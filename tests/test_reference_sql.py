@@ -8,6 +8,7 @@ import pytest
 
 from tallyline.plans import (
     chain_jobs,
+    curve_jobs,
     extract_jobs as ex,
     gap_jobs,
     history_jobs,
@@ -84,6 +85,9 @@ CASES = [
     (gap_jobs.page_retry_list, gap_jobs.PAGE_RETRY_LIST_SQL),
     (place_jobs.extract_to_clean_table, place_jobs.CLEAN_TABLE_SQL),
     (place_jobs.worst_hit_cities, place_jobs.WORST_HIT_CITIES_SQL),
+    (curve_jobs.national_daily_totals, curve_jobs.NATIONAL_DAILY_TOTALS_SQL),
+    (curve_jobs.cumulative_curve_repair, curve_jobs.CUMULATIVE_CURVE_REPAIR_SQL),
+    (curve_jobs.store_backfill, curve_jobs.MISSING_HISTORY_SQL),
     (revision_jobs.saved_report_drift, revision_jobs.SAVED_REPORT_DRIFT_SQL),
     (revision_jobs.saved_report_audit, revision_jobs.SAVED_REPORT_AUDIT_SQL),
     (revision_jobs.crawl_changes, revision_jobs.CRAWL_CHANGES_SQL),
