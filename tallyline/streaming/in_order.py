@@ -84,6 +84,8 @@ def consume_in_order(messages: DataFrame, handle: Callable[[DataFrame, int], Non
     should replace what it wrote under that id.
     """
     spark = messages.sparkSession
+    # Spark looks Python sources up in the thread's active session; creating a table makes this one active.
+    spark.createDataFrame([], "seq long")
     spark.dataSource.register(SeqRanges)
 
     def read_range(ranges: DataFrame, batch_id: int) -> None:

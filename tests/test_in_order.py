@@ -40,7 +40,8 @@ def test_batches_follow_seq_across_unordered_files_and_restarts(spark, scratch):
 
     consume_in_order(topic.where("seq <= 25"), handle, f"{scratch}/ck", most=10)
     replayed = _forget_last_commit(f"{scratch}/ck")
-    consume_in_order(topic, handle, f"{scratch}/ck", most=10)
+    another = spark.newSession()  # with settings and sources of its own
+    consume_in_order(another.read.parquet(f"{scratch}/topic"), handle, f"{scratch}/ck", most=10)
     again = [rows for n, rows in seen if n == replayed]
     assert len(again) == 2 and again[0] == again[1]
     batches = list(dict((n, rows) for n, rows in seen).values())
