@@ -105,6 +105,11 @@ def _findings(docs: DataFrame, ledger: str | None) -> DataFrame:
     return staged(found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"]), "findings")
 
 
+def _count_of(spans: Column, rank: int) -> Column:
+    """How many spans the rule ``rank`` found.  A second parameter of the lambda would be the span's position."""
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+
 def _joined(spans: Column) -> Column:
     kinds = F.array(*[F.lit(rule[0]) for rule in RULES])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["rank"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
@@ -124,7 +129,7 @@ def secret_findings(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     spans = F.coalesce("_spans", F.array().cast(f"array<{SPAN}>"))
     return docs.select("doc_id", blob.alias("_blob")).join(findings, "_blob", "left").select(
         "doc_id",
-        *[F.size(F.filter(spans, lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{rule[0]}") for rank, rule in enumerate(BASE_RULES)],
+        *[_count_of(spans, rank).alias(f"n_{rule[0]}") for rank, rule in enumerate(BASE_RULES)],
         F.sha2(_joined(F.filter(spans, lambda s: s["rank"] < len(BASE_RULES))), 256).alias("base_sha256"),
         _joined(spans).alias("spans"),
     )
