@@ -7,8 +7,9 @@ text both come back null.  Every column is read as text and bound by header
 name; callers cast by name.  All files of a folder must have the same header: one
 with other names or another order fails the read.
 
-Multi-line parsing reads each file in one task, so writers keep files at a
-bounded size (one per partition) to keep the scan parallel.
+Multi-line parsing reads each file in one task, so the writer starts a new file
+after FILE_ROWS rows: however large the extract, no task reads more than a few
+files of bounded length.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+FILE_ROWS = 500_000
 # Without enforceSchema, a file whose header differs from the others' fails instead of swapping columns.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "inferSchema": "false", "mode": "FAILFAST", "enforceSchema": "false"}
 
@@ -47,7 +49,7 @@ def csv_sink(df: DataFrame, path: str, check_empty: bool = True) -> CsvWrite:
     if check_empty and df.isEmpty():
         return CsvWrite(written=False, rows=0)
     obs = Observation("csv_sink")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=FILE_ROWS).csv(path)
     return CsvWrite(written=True, rows=int(obs.get["rows"]))
 
 

@@ -49,6 +49,14 @@ def test_overwrite_replaces(spark, scratch):
     assert csv_scan(spark, target).count() == 1
 
 
+def test_long_extracts_are_split_into_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tallyline.sources.csv.FILE_ROWS", 100)
+    result = csv_sink(spark.range(950).coalesce(1), f"{scratch}/x")
+    assert result.rows == 950 and len([f for f in os.listdir(f"{scratch}/x") if f.endswith(".csv")]) == 10
+    back = csv_scan(spark, f"{scratch}/x", {"id": T.LongType()})
+    assert sorted(r.id for r in back.collect()) == list(range(950))
+
+
 def test_missing_path_raises(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         csv_scan(spark, f"{scratch}/missing").collect()
