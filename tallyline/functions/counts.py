@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT_PATTERN = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 SIGN_AND_DIGITS = r"\A\s*([+-]?[0-9]*)"
 SIGNED_PARTS = r"\A\s*([+-]?)0*([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\s*\z"
+# What most counts look like: few enough digits to fit, and perhaps a fraction.
+PLAIN_PATTERN = r"\A-?[0-9]{1,9}(\.[0-9]*)?\z"
 # No count below 2^31 has more digits than this.
 COUNT_DIGITS = 11
 
@@ -39,18 +41,26 @@ def _with_exponent(text: Column) -> Column:
     return F.when(F.regexp_replace(digits, "0", "") == "", "0").when(~too_large, F.concat(sign, moved))
 
 
+def _by_pattern(text: Column) -> Column:
+    """The digits before the decimal point as INT, for numbers in any notation."""
+    digits = F.regexp_extract(text, SIGN_AND_DIGITS, 1)
+    plain = F.when(digits.isin("", "+", "-"), "0").otherwise(digits)
+    whole = F.when(text.rlike("[eE]"), _with_exponent(text)).otherwise(plain)
+    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), whole.try_cast("int"))
+
+
 def text_to_int(text: Column | str) -> Column:
     """INT from decimal text, truncated toward zero; null when not a finite
     number or outside the 32-bit range.
 
     Only the digits before the decimal point are converted, so a long
-    fraction cannot round the result up.
+    fraction cannot round the result up.  Most counts are plain numbers; the
+    patterns for all others stand in a ``transform``, which keeps them out of the
+    code generated for the rows: with them it grows too long for the JVM to compile.
     """
     text = _col(text)
-    digits = F.regexp_extract(text, SIGN_AND_DIGITS, 1)
-    plain = F.when(digits.isin("", "+", "-"), "0").otherwise(digits)
-    whole = F.when(text.rlike("[eE]"), _with_exponent(text)).otherwise(plain)
-    return F.when(text.rlike(DECIMAL_TEXT_PATTERN), whole.try_cast("int"))
+    plain = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.rlike(PLAIN_PATTERN), plain).when(text != "", F.transform(F.array(text), _by_pattern)[0])
 
 
 def long_to_int(value: Column | str) -> Column:

@@ -202,3 +202,11 @@ def test_only_one_strict_json_object_is_a_message(spark):
     got = {r.seq: r for r in decode_messages(spark.createDataFrame(rows, "seq long, value string")).collect()}
     assert all(got[k].malformed for k in range(len(bad)))
     assert got[len(bad)].state == "1.50" and got[len(bad) + 1].state == "1.5"
+
+
+def test_code_generated_for_counts_is_short_enough_to_compile(spark, capsys):
+    """The JVM runs methods above 8000 bytes uncompiled, many times slower."""
+    lines = spark.range(3).selectExpr("cast(id as string) as a", "cast(id as string) as b")
+    lines.where(text_to_int("a").isNotNull() | text_to_int("b").isNull()).select(text_to_int("a"), text_to_int("b")).explain("codegen")
+    sizes = [int(part.split(";")[0]) for part in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
+    assert sizes and max(sizes) < 8000
