@@ -1,27 +1,27 @@
 """Quality rules: word and line counts, and perplexity under an n-gram model of the corpus.
 
-The model reads characters as 64 symbols and is a 4-gram modified Kneser-Ney
-model: Spark counts the n-grams of all texts, and the estimates are kept in
-arrays sorted by the n-gram's packed symbols, which a binary search reads.  The
-alphabet bounds the model at 64^4 entries whatever the size of the corpus.  A text
-is rejected when its perplexity lies outside the band of its language, above it
-(junk) or below it (boilerplate).
+The model is a 4-gram modified Kneser-Ney model of characters.  Every character
+stands for itself, so the model grows with what the corpus holds.  Spark counts the
+n-grams of all texts and estimates them by joins.  Texts look up frequent n-grams in
+sorted arrays of bounded size, and all others by a join.  A text is rejected when its
+perplexity lies outside the band of its language, above it (junk) or below it
+(boilerplate).
 """
 
 from __future__ import annotations
 
-import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.staging import staged
 
-ORDER, BITS = 4, 6
+#: Characters are UTF-16 code units, of which four fill a 64-bit integer.
+ORDER, BITS = 4, 16
 #: How far a band reaches below and above the median, in robust standard deviations of texts of the same length.
 BELOW, ABOVE = 5.0, 5.0
 #: Standard deviation that a single character has at least; more is assumed where a language has few texts.
@@ -31,42 +31,24 @@ MOST_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 #: Characters of n-grams counted or looked up at a time.
 SLICE = 2_000_000
-
-
-def _symbol_table() -> np.ndarray:
-    """Symbol of each code point below 2^16: 0 space, letters, one for capitals and for digits, then marks."""
-    table = np.full(1 << 16, 63, np.int32)
-    codes = np.arange(0xC0, 1 << 16)
-    table[codes] = 27 + codes % 16  # letters beyond ASCII share 16 symbols
-    for at, c in enumerate(string.ascii_lowercase, 1):
-        table[ord(c)] = at
-    for at, group in enumerate([string.ascii_uppercase, string.digits, ".", ",", "!?", "'\"", "-_", ";:", "()[]{}", *SYMBOLS, "/\\", "@"], 43):
-        table[[ord(c) for c in group]] = at
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    return table
-
-
-_TABLE = _symbol_table()
+#: Most n-grams that tasks keep in memory.
+FREQUENT = 1 << 20
 
 
 def ngrams_of(text: str) -> np.ndarray:
     """Packed 4-gram ending at each character; the text begins and ends as if after spaces."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), _TABLE[np.minimum(points, 0xFFFF)], np.zeros(1, np.int32)])
-    packed = symbols[ORDER - 1 :].copy()
+    units = np.frombuffer(f"   {text} ".encode("utf-16-le", "surrogatepass"), np.uint16).astype(np.int64)
+    packed = units[ORDER - 1 :].copy()
     for back in range(1, ORDER):
-        packed |= symbols[ORDER - 1 - back : len(symbols) - back] << (BITS * back)
+        packed |= units[ORDER - 1 - back : len(units) - back] << (BITS * back)
     return packed
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, waiting, size = np.zeros(1 << (BITS * ORDER), np.int64), [], 0
+    waiting, size = [], 0
 
-    def add() -> None:
-        if waiting:
-            ngrams, n = np.unique(np.concatenate(waiting), return_counts=True)
-            counts[ngrams] += n
-            waiting.clear()
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([*map(pa.array, np.unique(np.concatenate(waiting), return_counts=True))], ["ngram", "n"])
 
     for batch in batches:
         for text in batch["text"]:
@@ -74,16 +56,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting.append(ngrams_of(text.as_py()))
                 size += len(waiting[-1])
             if size > SLICE:
-                add()
-                size = 0
-    add()
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], ["ngram", "n"])
+                yield counted()
+                waiting, size = [], 0
+    if waiting:
+        yield counted()
+
+
+def _discounts(seen: Sequence[int]) -> list[float]:
+    """What n-grams seen once, twice and more often give to others; ``seen`` has the numbers of those seen 1 to 4 times."""
+    of_count = [max(n, 1) for n in seen]
+    y = of_count[0] / (of_count[0] + 2 * of_count[1])
+    return [min(max(c - (c + 1) * y * of_count[c] / of_count[c - 1], 0.1), c - 0.05) for c in (1, 2, 3)]
 
 
 class KneserNey:
     """Interpolated modified Kneser-Ney estimates in sorted arrays, one pair per order.
 
+    Holds a whole model in memory and also scores n-grams that it has not seen.
+    ``corpus_model`` makes the same estimates for a corpus of any size.
+
     ``keys[k]`` and ``logs[k]`` hold the seen (k+1)-grams and their log
     probabilities; ``contexts[k]`` and ``backoffs[k]`` the log weight that
     a seen context of k+1 symbols gives to the next shorter estimate.
@@ -99,9 +90,7 @@ class KneserNey:
         for keys, n in levels:
             context, group = np.unique(keys >> BITS, return_inverse=True)
             total = np.bincount(group, n)
-            of_count = [max((n == c).sum(), 1) for c in (1, 2, 3, 4)]
-            y = of_count[0] / (of_count[0] + 2 * of_count[1])
-            steps = np.array([min(max(c - (c + 1) * y * of_count[c] / of_count[c - 1], 0.1), c - 0.05) for c in (1, 2, 3)])
+            steps = np.array(_discounts([(n == c).sum() for c in (1, 2, 3, 4)]))
             discount = steps[np.minimum(n, 3).astype(int) - 1]
             rest = np.bincount(group, discount) / total
             below = np.full(len(keys), 1 / (1 << BITS)) if lower is None else np.exp(self.log_probability(keys & ((1 << (BITS * len(self.keys))) - 1), len(self.keys)))
@@ -128,11 +117,48 @@ class KneserNey:
         return logs
 
 
-def corpus_model(docs: DataFrame) -> KneserNey | None:
-    """The n-gram model of all texts; none for a corpus without text."""
-    table = docs.select("text").mapInArrow(_count, "ngram int, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
-    table = table.sort_by("ngram")
-    return KneserNey(table["ngram"].to_numpy(), table["n"].to_numpy()) if len(table) else None
+def corpus_model(docs: DataFrame) -> DataFrame:
+    """All n-grams of the texts: ``ngram``, ``n`` and ``log``, the log probability of the last character after the others."""
+    ngram, n = F.col("ngram"), F.col("n")
+    levels = [staged(docs.select("text").mapInArrow(_count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")), "ngrams")]
+    for order in range(ORDER - 1, 0, -1):  # lower orders count what precedes them
+        levels.insert(0, staged(levels[0].groupBy(_last(order).alias("ngram")).agg(F.count(F.lit(1)).alias("n")), "ngrams"))
+    shorter = None
+    for order, level in enumerate(levels):
+        steps = _discounts(level.agg(*(F.count_if(n == c) for c in (1, 2, 3, 4))).first())
+        discount = F.when(n == 1, steps[0]).when(n == 2, steps[1]).otherwise(steps[2])
+        context = Window.partitionBy(F.shiftrightunsigned("ngram", BITS))  # at most one row per character
+        total = F.sum("n").over(context)
+        level = level.select("ngram", "n", _last(order).alias("suffix"), ((n - discount) / total).alias("own"), (F.sum(discount).over(context) / total).alias("rest"))
+        level = level.join(shorter, "suffix") if order else level.withColumn("below", F.lit(1 / (1 << BITS)))
+        chance = F.col("own") + F.col("rest") * F.col("below")
+        shorter = level.select(ngram.alias("suffix"), chance.alias("below"))
+    return staged(level.select("ngram", "n", F.log(chance).alias("log")), "estimates")
+
+
+def _last(order: int) -> Column:
+    return F.col("ngram").bitwiseAND(F.lit((1 << (BITS * order)) - 1))
+
+
+def _frequent(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams in order, at most FREQUENT, and their log probabilities."""
+    least, held = None, 0
+    for digits, ngrams in sorted(model.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+        held += ngrams
+        if held > FREQUENT:
+            break
+        least = 1 << (digits - 1)
+    table = model.where(F.lit(False) if least is None else F.col("n") >= least).select("ngram", "log").toArrow().sort_by("ngram")
+    return table["ngram"].to_numpy(), table["log"].to_numpy()
+
+
+def _look_up(ngrams: np.ndarray, keys: np.ndarray, logs: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed ``logs`` of those n-grams that are among the sorted ``keys``, and the other n-grams."""
+    if not len(keys):
+        return 0.0, ngrams
+    at = np.searchsorted(keys[1:], ngrams, "right")
+    held = keys[at] == ngrams
+    return float(logs[at[held]].sum()), ngrams[~held]
 
 
 def rule_counts(text: str) -> tuple[int, int, int, int, int]:
@@ -194,34 +220,44 @@ def rule_verdicts(docs: DataFrame) -> DataFrame:
     their own.  Null and empty texts have no words, fail, and have no perplexity.
     """
     model = corpus_model(docs)
+    keys, logs = _frequent(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, logs, sizes = [], [], []
+            counts, known, rare, ends = [], [], [np.empty(0, np.int64)], [0]
             for text in batch["text"]:
                 text = text.as_py() or ""
-                counts.append(rule_counts(text))
-                total = 0.0
-                ngrams = ngrams_of(text)
-                for k in range(0, len(ngrams), SLICE):
-                    total += model.log_probability(ngrams[k : k + SLICE].astype(np.int64)).sum() if model else 0.0
-                logs.append(-total / len(ngrams) if text else None)
-                sizes.append(len(text))
-            columns = np.array(counts, np.int64).reshape(-1, 5).T
-            yield pa.record_batch([batch["doc_id"], batch["lang"], *map(pa.array, columns), pa.array(logs, pa.float64()), pa.array(sizes, pa.int64())], [*names, "n_chars"])
-
-    names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "log_perplexity"]
+                ngrams = ngrams_of(text) if text else rare[0]
+                looked_up = [_look_up(ngrams[k : k + SLICE], keys, logs) for k in range(0, len(ngrams), SLICE)]
+                counts.append((*rule_counts(text), len(text), len(ngrams)))
+                known.append(sum(total for total, _ in looked_up))
+                rare += [missing for _, missing in looked_up]
+                ends.append(ends[-1] + sum(len(missing) for _, missing in looked_up))
+            columns = np.array(counts, np.int64).reshape(-1, 7).T
+            others = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rare)))
+            yield pa.record_batch([batch["doc_id"], batch["lang"], *map(pa.array, columns), pa.array(known, pa.float64()), others], [*names, "n_chars", "n_ngrams", "known", "rare"])
+
+    names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, lang string, " + ", ".join(f"{n} long" for n in names[2:-1]) + ", log_perplexity double, n_chars long"
-    scores = staged(
+    schema = f"doc_id {kind}, lang string, " + ", ".join(f"{n} long" for n in [*names[2:], "n_chars", "n_ngrams"]) + ", known double, rare array<long>"
+    found = staged(
         docs.select("doc_id", F.col("text").cast("string"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
         .mapInArrow(score, schema)
-        .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))),
+        .withColumn("row", F.monotonically_increasing_id()),
+        "frequent-ngrams",
+    )
+    others = found.select("row", F.explode("rare").alias("ngram")).join(model, "ngram").groupBy("row").agg(F.sum("log").alias("others"))
+    total = F.col("known") + F.coalesce("others", F.lit(0.0))
+    scores = staged(
+        found.drop("rare").join(others, "row", "left").select(
+            *names, "n_chars", (-total / F.nullif("n_ngrams", F.lit(0))).alias("log_perplexity"),
+            ((F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
+        ),
         "rule-scores",
     )
     bands = staged(_bands(scores.where("not base_failed")), "bands")
     away = (F.col("log_perplexity") - F.col("median")) / F.sqrt(F.col("of_texts") + F.col("of_chars") / F.greatest("n_chars", F.lit(1)))
     within = F.coalesce(away.between(-BELOW, ABOVE), F.lit(False))
     return scores.join(bands, "lang", "left").select(
-        "doc_id", *names[2:-1], "base_failed", (~F.col("base_failed") & within).alias("kept"), "log_perplexity"
+        "doc_id", *names[2:], "base_failed", (~F.col("base_failed") & within).alias("kept"), "log_perplexity"
     )

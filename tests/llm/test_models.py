@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.llm.learning import held_out
-from tallyline.llm.perplexity import BITS, KneserNey, ngrams_of, rule_counts, rule_verdicts
+from tallyline.llm import perplexity
+from tallyline.llm.perplexity import BITS, KneserNey, corpus_model, ngrams_of, rule_counts, rule_verdicts
 from tallyline.llm.quality_model import quality_scores
 from tallyline.llm.toxicity import toxicity_scores, without_toxic
 
@@ -127,3 +128,35 @@ def test_text_that_is_too_predictable_is_rejected(spark):
     assert sum(result[i].kept for i in range(300)) >= 297
     assert result[900].log_perplexity < np.median([result[i].log_perplexity for i in range(300)])
     assert not result[900].base_failed and not result[900].kept
+
+
+def test_letters_of_every_script_are_told_apart(spark):
+    rng = random.Random(6)  # made-up words in Cyrillic letters
+    parts = ["ка", "ло", "ми", "рен", "сто", "ул", "ве", "тан", "ор", "би", "шу", "ед"]
+    words = sorted({"".join(rng.choice(parts) for _ in range(rng.randint(1, 3))) for _ in range(300)})
+    rows = [(i, " ".join(rng.choice(words) for _ in range(rng.randint(60, 300))), "ru") for i in range(300)]
+    other_letters = "".join(c if c == " " else chr(ord(c) + 160) for c in rows[0][1])
+    rows.append((900, other_letters, "ru"))
+    result = {r.doc_id: r for r in rule_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert sum(result[i].kept for i in range(300)) >= 297
+    assert result[900].log_perplexity > result[0].log_perplexity + 0.1
+    assert not result[900].base_failed and not result[900].kept
+
+
+@pytest.mark.parametrize("frequent", [0, 40, 1 << 20])
+def test_perplexity_matches_a_model_in_memory(spark, monkeypatch, frequent):
+    monkeypatch.setattr(perplexity, "FREQUENT", frequent)
+    rng = random.Random(7)  # made-up texts of letters, an ideogram, a private character and an emoji
+    texts = ["".join(rng.choice("aab  Bé7\n漢\uf8ff😀") for _ in range(rng.randint(1, 200))) for _ in range(60)]
+    rows = [(i % 50, t) for i, t in enumerate(texts)] + [(90, ""), (91, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en"))
+    grams, counts = np.unique(np.concatenate([ngrams_of(t) for t in texts]), return_counts=True)
+    model = KneserNey(grams, counts)
+    estimates = corpus_model(docs).orderBy("ngram").toArrow()
+    assert estimates["ngram"].to_pylist() == grams.tolist() and estimates["n"].to_pylist() == counts.tolist()
+    assert np.allclose(estimates["log"].to_numpy(), model.log_probability(grams))
+    result = rule_verdicts(docs).collect()
+    assert sorted(r.doc_id for r in result) == sorted(i for i, _ in rows)
+    assert all(r.log_perplexity is None for r in result if r.doc_id >= 90)
+    found = sorted((r.doc_id, r.log_perplexity) for r in result if r.doc_id < 90)
+    assert np.allclose(found, sorted((i % 50, -model.log_probability(ngrams_of(t)).mean()) for i, t in enumerate(texts)))
