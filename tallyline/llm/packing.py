@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -28,25 +30,46 @@ from tallyline.llm.words import WordCache, words_of
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-CLOSING_MARKS = ".,;:!?"
+CLOSING_MARKS = string.punctuation
 #: Weights of tokens, documents and attention cost in the dot product.
 WEIGHTS = (1.0, 0.0, 0.5)
 
 
+def _letter_forms(tokenizer) -> dict[str, str]:
+    """What the model of ``tokenizer`` reads for each Latin letter, if it reads a word of them letter by letter."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    forms = {c: own[0] for c in map(chr, range(0x250)) if c.isalpha() and len(own := prepared(c)) == 1}
+    whole = prepared("".join(forms)) == ["".join(forms.values())]
+    added = any(forms.keys() >= set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    return forms if whole and not added else {}
+
+
 @functools.cache
 def _word_tokens(tokenizer: str) -> WordCache:
-    """Token ids of words as bytes, kept for all tasks that a Python worker runs."""
+    """Token ids of words as bytes, kept for all tasks that a Python worker runs.
+
+    Most new words are plain letters.  These go straight to the tokenizer's
+    model, which takes a quarter of the time of preparing each word as a text.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_file(tokenizer).encode
+    loaded = Tokenizer.from_file(tokenizer)
+    forms = _letter_forms(loaded)
+    letters, table = frozenset(forms), str.maketrans(forms)
+    encode, split = loaded.encode, loaded.model.tokenize
 
     def make(word: bytes) -> bytes:
         text = word.decode()
         stem = text.rstrip(CLOSING_MARKS)
         if stem != text and stem.isalpha() and stem.lower().isalpha():  # letters and marks are never in one token
             return tokens[stem.encode()] + tokens[text[len(stem) :].encode()]
-        return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = [token.id for token in split(text.translate(table))] if letters.issuperset(text) else encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     tokens = WordCache(make, 700_000)
     return tokens

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from tallyline.llm.mixing import mixed_documents, mixed_sizes, move_chances
-from tallyline.llm.packing import fill_patterns, packed_pieces
+from tallyline.llm.packing import _word_tokens, fill_patterns, packed_pieces
 
 DOCS = "doc_id long, text string, source string, size int"
 
@@ -121,6 +122,32 @@ def test_packing_covers_every_token_once(spark):
     assert packed_pieces(docs.limit(0), path).count() == 0
 
 
+def test_new_words_get_the_tokenizers_ids_in_less_time():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode = Tokenizer.from_file(path).encode
+
+    def plain(word):
+        return np.array(encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    rng = random.Random(3)
+    # Words made up for the test: letters that change when lower-cased or composed, marks, added tokens.
+    odd = ["J\u030c", "j\u030c", "\u0130X", "\u017fs", "\u212a", "ΟΔΟΣ", "ǅ", "e\u0301t", "x\u0338", "x>\u0338", "it's", "'s", "IT'S", "dogs'", "x_", "½a", "a<|endoftext|>", "<|endoftext|>", "|>", "각", "ŉx"]
+    odd += ["".join(rng.choice("aZéÉßñŒ'.|>$-1ΣжI\u0130\u0301语") for _ in range(rng.randrange(1, 9))) for _ in range(5000)]
+    tokens = _word_tokens(path)
+    assert [w for w in odd if tokens[w.encode()] != plain(w)] == []
+
+    words = ["".join(rng.choice("etaonrishdlué") for _ in range(9)) + rng.choice(["", ",", "&&&"]) for _ in range(30_000)]
+    seconds = []
+    for one in (lambda w: tokens[w.encode()], plain):
+        start = time.process_time()
+        for word in words:
+            one(word)
+        seconds.append(time.process_time() - start)
+    assert seconds[0] < 0.75 * seconds[1]
+
+
 def test_one_large_document_does_not_move_a_small_source(spark):
     rng = random.Random(9)
     rows = [(k, "w " * (9_000 if k == 0 else rng.randrange(1, 400)), source, -1) for source in "ab" for k in range(60)]
